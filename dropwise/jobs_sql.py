@@ -147,7 +147,7 @@ SELECT file_name, feed, count(*)::BIGINT AS rows,
             ELSE 'new' END AS status
 FROM ({_ALL_CHECKED}) GROUP BY file_name, feed"""
 
-_DISCOUNT_CAT = "list_filter(json_keys(discount), k -> k <> 'type')[1]"
+_DISCOUNT_CAT = "list_filter(json_keys(discount), lambda k: k <> 'type')[1]"
 
 # Warehouse tables and views on top of the checks.
 WAREHOUSE_CTES = CHECKS_CTES + f"""
@@ -180,15 +180,19 @@ WAREHOUSE_CTES = CHECKS_CTES + f"""
   SELECT discount, min(drop_folder) AS first_drop FROM (
     SELECT {_present('discount')} AS discount, drop_folder FROM lottery_loaded)
   WHERE discount IS NOT NULL GROUP BY discount
+), discount_objects AS (
+  SELECT discount, {_DISCOUNT_CAT} AS category FROM discount_texts
+  WHERE json_valid(discount) AND json_type(discount) = 'OBJECT'
+), discount_parsed AS (
+  SELECT discount, category,
+    CASE WHEN json_type(discount, '$."' || category || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'INTEGER')
+         THEN CAST(TRY_CAST(json_extract_string(discount, '$."' || category || '"') AS DOUBLE) AS DECIMAL(18,4)) END AS value,
+    CASE WHEN json_type(discount, '$.type') = 'VARCHAR' THEN json_extract_string(discount, '$.type') END AS type
+  FROM discount_objects
 ), discount AS (
-  SELECT row_number() OVER (ORDER BY first_drop, discount)::BIGINT AS id, discount,
-    CASE WHEN json_valid(discount) AND json_type(discount) = 'OBJECT' THEN {_DISCOUNT_CAT} END AS category,
-    CASE WHEN json_valid(discount) AND json_type(discount) = 'OBJECT'
-          AND json_type(discount, '$."' || {_DISCOUNT_CAT} || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'INTEGER')
-         THEN CAST(TRY_CAST(json_extract_string(discount, '$."' || {_DISCOUNT_CAT} || '"') AS DOUBLE) AS DECIMAL(18,4)) END AS value,
-    CASE WHEN json_valid(discount) AND json_type(discount) = 'OBJECT' AND json_type(discount, '$.type') = 'VARCHAR'
-         THEN json_extract_string(discount, '$.type') END AS type
-  FROM discount_texts
+  SELECT row_number() OVER (ORDER BY t.first_drop, t.discount)::BIGINT AS id, t.discount,
+         p.category, p.value, p.type
+  FROM discount_texts t LEFT JOIN discount_parsed p USING (discount)
 ), lines AS (
   SELECT drop_folder, file_name, line_no,
     CASE WHEN NOT ({_missing('ticketid')} OR {_missing('orderidentifier')} OR {_missing('customernumber')})
