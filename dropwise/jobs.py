@@ -217,3 +217,184 @@ def revenue_by_site_month(spark, data_dir) -> DataFrame:
 
 def quarter_of(prefix: str):
     return quarter_label(f"{prefix}_year", f"{prefix}_quarter")
+
+
+# -- analytics ------------------------------------------------------------
+
+def top_customers_by_spend(spark, data_dir) -> DataFrame:
+    """Hundred known customers with the highest spend per quarter."""
+    from dropwise.operators import analytics
+    return analytics.top_customers_by_spend(_state(spark, data_dir).checkout_view)
+
+
+def top_games_by_quarter(spark, data_dir) -> DataFrame:
+    """Five best-selling products per quarter by revenue."""
+    from dropwise.operators import analytics
+    return analytics.top_games_by_quarter(_state(spark, data_dir).billing_view)
+
+
+def daily_active_customers(spark, data_dir) -> DataFrame:
+    from dropwise.operators import analytics
+    return analytics.daily_active_customers(_state(spark, data_dir).activity_view)
+
+
+def avg_order_value(spark, data_dir) -> DataFrame:
+    """Average order value per known customer and quarter (orders counted once)."""
+    from dropwise.operators import analytics
+    return analytics.avg_order_value(_state(spark, data_dir).checkout_view)
+
+
+def discount_usage_by_quarter(spark, data_dir) -> DataFrame:
+    from dropwise.operators import analytics
+    st = _state(spark, data_dir)
+    return analytics.discount_usage_by_quarter(st.booking, st.ticket, st.product, st.discount)
+
+
+def unknown_customer_activity(spark, data_dir) -> DataFrame:
+    """Bookings and revenue of customer numbers without a customer row."""
+    from dropwise.operators import analytics
+    st = _state(spark, data_dir)
+    return analytics.unknown_customer_activity(st.booking, st.ticket, st.product, st.customer)
+
+
+def site_funnel_by_quarter(spark, data_dir) -> DataFrame:
+    from dropwise.operators import analytics
+    st = _state(spark, data_dir)
+    return analytics.site_funnel_by_quarter(st.registration, st.activity_view, st.checkout_view,
+                                            st.billing_view)
+
+
+def customer_rfm_scores(spark, data_dir) -> DataFrame:
+    from dropwise.operators import analytics
+    return analytics.customer_rfm_scores(_state(spark, data_dir).checkout_view)
+
+
+def customer_360(spark, data_dir) -> DataFrame:
+    from dropwise.operators import analytics
+    st = _state(spark, data_dir)
+    return analytics.customer_360(st.customer, st.registration, st.activity_view, st.checkout_view)
+
+
+def registration_cohort_retention(spark, data_dir) -> DataFrame:
+    from dropwise.operators import analytics
+    st = _state(spark, data_dir)
+    return analytics.registration_cohort_retention(st.customer, st.registration, st.activity_view)
+
+
+def late_row_profile(spark, data_dir) -> DataFrame:
+    """Per drop and feed: loaded rows older than the drop's covered week."""
+    from dropwise.operators import analytics
+    st = _state(spark, data_dir)
+    return analytics.late_row_profile({f: st.loaded(f) for f in ("logins", "registrations",
+                                                                 "instant_games", "lottery")})
+
+
+def late_arrival_restatement(spark, data_dir) -> DataFrame:
+    """Billing-by-type cells that each drop changed (late rows restate quarters)."""
+    from dropwise.operators import analytics
+    st = _state(spark, data_dir)
+    b = st.booking.select("ticket_id", "timestamp", "drop_folder")
+    t = st.ticket.select(F.col("id").alias("ticket_id"), "product_id", "price", "fee")
+    p = st.product.select(F.col("id").alias("product_id"), "type")
+    rows = (b.join(t, "ticket_id").join(warehouse_broadcast(p), "product_id")
+            .select("type", "drop_folder",
+                    F.date_format("timestamp", "yyyy").alias("booking_year"),
+                    F.quarter("timestamp").alias("booking_quarter"),
+                    (F.col("price") + F.col("fee")).alias("total_price")))
+    return analytics.late_arrival_restatement(rows)
+
+
+def warehouse_broadcast(dim: DataFrame) -> DataFrame:
+    """Broadcast a dimension when its checked row count allows it."""
+    return F.broadcast(dim) if dim.count() <= warehouse.BROADCAST_ROW_LIMIT else dim
+
+
+# -- sketches, identity ---------------------------------------------------
+
+def approx_active_customers(spark, data_dir) -> DataFrame:
+    from dropwise.operators import sketches
+    return sketches.approx_active_customers(_state(spark, data_dir).activity_view)
+
+
+def approx_spend_quantiles(spark, data_dir) -> DataFrame:
+    from dropwise.operators import sketches
+    return sketches.approx_spend_quantiles(_state(spark, data_dir).checkout_view)
+
+
+def heavy_hitter_customers(spark, data_dir) -> DataFrame:
+    from dropwise.operators import sketches
+    return sketches.heavy_hitter_customers(_state(spark, data_dir).login)
+
+
+def customer_identity_groups(spark, data_dir) -> DataFrame:
+    from dropwise.operators import identity
+    return identity.customer_identity_groups(_state(spark, data_dir).customer)
+
+
+# -- integrity and master data ----------------------------------------------
+
+def _public_tables(st) -> dict:
+    return {
+        "customer": st.customer.select(*warehouse.CUSTOMER_COLUMNS),
+        "discount": st.discount.select("id", "discount", "category", "value", "type"),
+        "login": st.login.select("id", "website", "timestamp"),
+        "registration": st.registration.select("id", "website", "dateofregistration", "customer_id"),
+        "product": st.product.select("id", "name", "type"),
+        "ticket": st.ticket.select(*warehouse.TICKET_COLUMNS),
+        "booking": st.booking.select(*warehouse.BOOKING_COLUMNS),
+    }
+
+
+def constraint_check(spark, data_dir) -> DataFrame:
+    from dropwise.operators import integrity
+    st = _state(spark, data_dir)
+    return integrity.constraint_check(_public_tables(st), st.customer_set_aside, st.ticket_set_aside)
+
+
+def orphan_check(spark, data_dir) -> DataFrame:
+    from dropwise.operators import integrity
+    return integrity.orphan_check(_public_tables(_state(spark, data_dir)))
+
+
+def delete_cascade(spark, data_dir) -> DataFrame:
+    from dropwise.operators import integrity
+    st = _state(spark, data_dir)
+    report, _ = integrity.delete_cascade(_public_tables(st), st.inputs.master_changes)
+    return report
+
+
+def delete_set_null(spark, data_dir) -> DataFrame:
+    from dropwise.operators import integrity
+    st = _state(spark, data_dir)
+    report, _ = integrity.delete_set_null(_public_tables(st), st.inputs.master_changes)
+    return report
+
+
+def update_cascade(spark, data_dir) -> DataFrame:
+    from dropwise.operators import integrity
+    st = _state(spark, data_dir)
+    report, _ = integrity.update_cascade(_public_tables(st), st.inputs.master_changes)
+    return report
+
+
+def apply_master_changes(spark, data_dir) -> DataFrame:
+    from dropwise.operators import integrity
+    st = _state(spark, data_dir)
+    summary, _ = integrity.apply_master_changes(_public_tables(st), st.inputs.master_changes)
+    return summary
+
+
+def restamp_on_update(spark, data_dir) -> DataFrame:
+    """Corrected cells of loaded rows with old and final value and new stamp."""
+    from dropwise.operators import corrections
+    st = _state(spark, data_dir)
+    loaded = {f: st.loaded(f) for f in ("logins", "registrations", "instant_games", "lottery")}
+    return corrections.corrected_cells(loaded, st.inputs.corrections).select(
+        "file_name", "line_no", "column_name", "old_value", "new_value", "audittime")
+
+
+def quarantine_release(spark, data_dir) -> DataFrame:
+    """Reviewer decisions applied to quarantined rows."""
+    from dropwise.operators import corrections
+    st = _state(spark, data_dir)
+    return corrections.quarantine_release(st.checked_by_feed, st.inputs.quarantine_reviews)

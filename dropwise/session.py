@@ -67,3 +67,16 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise functions of ``module_name`` by value for Python workers.
+
+    Pandas steps reference functions of this package; shipping them by value
+    keeps jobs working where executors do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
