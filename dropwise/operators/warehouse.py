@@ -25,6 +25,7 @@ from dropwise.functions.discount import discount_parts
 from dropwise.functions.text import (concat_key, present_or_null, read_integer, to_money)
 from dropwise.functions.timefmt import DEFAULT_ZONE, epoch_to_local, parse_timestamp
 from dropwise.operators.keys import assign_dense_ids
+from dropwise.session import cut_lineage
 
 # Largest dimension that is broadcast to every task; beyond it a shuffle
 # join is used.  Product and discount tables stay far below it.
@@ -88,28 +89,36 @@ def build_registration(loaded_registrations: DataFrame, offset=0) -> DataFrame:
                            F.col("customernumber").alias("customer_id"), "drop_folder")
 
 
-def product_members(loaded_lottery: DataFrame, loaded_instant: DataFrame) -> DataFrame:
-    """(name, type, first drop) of every product seen in loaded rows."""
-    lot = loaded_lottery.select(F.lower("game").alias("name"), F.lit("lottery_game").alias("type"),
-                                "drop_folder")
-    ins = loaded_instant.select(F.lower("gamename").alias("name"), F.lit("instant_game").alias("type"),
-                                "drop_folder")
-    return lot.unionByName(ins).groupBy("name", "type").agg(F.min("drop_folder").alias("drop_folder"))
+def dimension_members(loaded_lottery: DataFrame, loaded_instant: DataFrame) -> DataFrame:
+    """Products and discount texts seen in loaded rows, with their first drop.
 
-
-def build_product(loaded_lottery: DataFrame, loaded_instant: DataFrame, offset=0) -> DataFrame:
+    One aggregation over both purchase feeds serves both dimensions; its
+    result (a few rows per product or discount) is checkpointed, so numbering
+    samples and re-reads only this small table, never the feeds.
+    """
+    lot = loaded_lottery.select(F.lit("product").alias("kind"), F.lower("game").alias("name"),
+                                F.lit("lottery_game").alias("type"), "drop_folder")
+    ins = loaded_instant.select(F.lit("product").alias("kind"), F.lower("gamename").alias("name"),
+                                F.lit("instant_game").alias("type"), "drop_folder")
+    disc = (loaded_lottery.select(F.lit("discount").alias("kind"), present_or_null("discount").alias("name"),
+                                  F.lit(None).cast("string").alias("type"), "drop_folder")
+            .where(F.col("name").isNotNull()))
+    members = (lot.unionByName(ins).unionByName(disc)
+               .groupBy("kind", "name", "type").agg(F.min("drop_folder").alias("drop_folder")))
+    return cut_lineage(members)
+
+
+def build_product(members: DataFrame, offset=0) -> DataFrame:
     """Product dimension with ids in (first drop, name, type) order."""
-    members = product_members(loaded_lottery, loaded_instant)
-    return assign_dense_ids(members, ["drop_folder", "name", "type"], "id", offset).select(
+    products = members.where(F.col("kind") == "product").select("name", "type", "drop_folder")
+    return assign_dense_ids(products, ["drop_folder", "name", "type"], "id", offset).select(
         "id", "name", "type", "drop_folder")
 
 
-def build_discount(loaded_lottery: DataFrame, offset=0) -> DataFrame:
+def build_discount(members: DataFrame, offset=0) -> DataFrame:
     """Discount dimension: distinct discount texts with ids in (first drop,
     text) order and the parsed category, value and type."""
-    texts = (loaded_lottery.select(present_or_null("discount").alias("discount"), "drop_folder")
-             .where(F.col("discount").isNotNull())
-             .groupBy("discount").agg(F.min("drop_folder").alias("drop_folder")))
+    texts = members.where(F.col("kind") == "discount").select(F.col("name").alias("discount"), "drop_folder")
     numbered = assign_dense_ids(texts, ["drop_folder", "discount"], "id", offset)
     category, value, kind = discount_parts(F.col("discount"))
     return numbered.select("id", "discount", category.alias("category"), value.alias("value"),

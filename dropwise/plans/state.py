@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,10 @@ from dropwise.sources.manifest import drop_manifest, run_log
 from dropwise.sources.tables import Inputs, load_inputs
 
 
+# Feeds whose checked rows feed more than one load.
+REUSED_FEEDS = ("registrations", "instant_games", "lottery")
+
+
 class WarehouseState:
     def __init__(self, inputs: Inputs, zone: str = DEFAULT_ZONE, history: dict | None = None):
         self.inputs = inputs
@@ -50,7 +55,12 @@ class WarehouseState:
         out = {}
         for feed, spec in FEEDS_BY_NAME.items():
             batch = quality.feed_batches(self.inputs.feeds[feed], self.manifest, spec)
-            out[feed] = quality.check_feed_parts(batch, spec, self.history.get(feed))
+            early, decided = quality.check_feed_parts(batch, spec, self.history.get(feed))
+            if feed in REUSED_FEEDS:
+                # Several loads read these rows; keep them after the first
+                # use (spilling to disk, recomputed from lineage if lost).
+                decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
+            out[feed] = (early, decided)
         return out
 
     def checked(self, feed: str) -> DataFrame:
@@ -93,13 +103,17 @@ class WarehouseState:
     def registration(self) -> DataFrame:
         return warehouse.build_registration(self.loaded("registrations"))
 
+    @cached_property
+    def dimension_members(self) -> DataFrame:
+        return warehouse.dimension_members(self.loaded("lottery"), self.loaded("instant_games"))
+
     @cached_property
     def product(self) -> DataFrame:
-        return warehouse.build_product(self.loaded("lottery"), self.loaded("instant_games"))
+        return warehouse.build_product(self.dimension_members)
 
     @cached_property
     def discount(self) -> DataFrame:
-        return warehouse.build_discount(self.loaded("lottery"))
+        return warehouse.build_discount(self.dimension_members)
 
     @cached_property
     def purchase_lines(self) -> DataFrame:
