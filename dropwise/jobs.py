@@ -398,3 +398,34 @@ def quarantine_release(spark, data_dir) -> DataFrame:
     from dropwise.operators import corrections
     st = _state(spark, data_dir)
     return corrections.quarantine_release(st.checked_by_feed, st.inputs.quarantine_reviews)
+
+
+# -- end-to-end -----------------------------------------------------------
+
+def _scratch_folder(spark, name: str) -> str:
+    """A fresh folder under the shared checkpoint location."""
+    import uuid
+
+    from dropwise.session import ensure_checkpoint_dir
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def etl_end_to_end(spark, data_dir) -> DataFrame:
+    """Run the whole job into a fresh output folder; return the ten reports
+    in long form (report, member, period, value)."""
+    from dropwise.plans.etl import run_pipeline
+    return run_pipeline(spark, data_dir, _scratch_folder(spark, "etl"))
+
+
+def etl_restart_recovery(spark, data_dir) -> DataFrame:
+    """Run the job in weekly batches, stop it after clean, warehouse and
+    report writes, restart each time, and return the final reports."""
+    from dropwise.plans.etl import StopRequested, run_pipeline
+    out = _scratch_folder(spark, "etl-restart")
+    for stop in ("clean", "warehouse", "reports", None):
+        try:
+            return run_pipeline(spark, data_dir, out, drops_per_run=40, stop_after=stop,
+                                write_csv=stop is None)
+        except StopRequested:
+            continue
+    return run_pipeline(spark, data_dir, out)

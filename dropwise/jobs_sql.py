@@ -340,3 +340,24 @@ MONTH_NAME_LABELS_SQL = WAREHOUSE_CTES + f"""
 SELECT login_month, {_Q_LOGIN} AS quarter, count(DISTINCT customer_id)::BIGINT AS total_customers,
        monthname(make_date(2000, CAST(login_month AS INTEGER), 1)) AS month_name
 FROM activity_view WHERE login_month IS NOT NULL GROUP BY ALL"""
+
+
+# The ten reports in long form, as the end-to-end job returns them.
+ETL_END_TO_END_SQL = WAREHOUSE_CTES + f"""
+, monthly AS (
+  SELECT customer_id, booking_year || '-' || booking_month AS year_month,
+         CAST(sum(total_price) AS DOUBLE) AS monthly_price
+  FROM checkout_view WHERE booking_datetime IS NOT NULL GROUP BY ALL)
+SELECT 'billing_by_type' AS report, type AS member, {_Q_BILL} AS period, CAST(sum(total_price) AS DOUBLE) AS value FROM billing_view GROUP BY ALL
+UNION ALL SELECT 'billing_by_name', name, {_Q_BILL}, CAST(sum(total_price) AS DOUBLE) FROM billing_view GROUP BY ALL
+UNION ALL SELECT 'billing_by_website', website, {_Q_BILL}, CAST(sum(total_price) AS DOUBLE) FROM billing_view GROUP BY ALL
+UNION ALL SELECT 'billing_by_booking_month', booking_month, {_Q_BILL}, CAST(sum(total_price) AS DOUBLE) FROM billing_view GROUP BY ALL
+UNION ALL SELECT 'active_customers_by_login_month', login_month, {_Q_LOGIN}, CAST(count(DISTINCT customer_id) AS DOUBLE) FROM activity_view GROUP BY ALL
+UNION ALL SELECT 'active_customers_by_login_day', login_day, {_Q_LOGIN}, CAST(count(DISTINCT customer_id) AS DOUBLE) FROM activity_view GROUP BY ALL
+UNION ALL SELECT 'active_customers_by_login_week', login_week, {_Q_LOGIN}, CAST(count(DISTINCT customer_id) AS DOUBLE) FROM activity_view GROUP BY ALL
+UNION ALL SELECT 'active_customers_by_website', website, {_Q_LOGIN}, CAST(count(DISTINCT customer_id) AS DOUBLE) FROM activity_view GROUP BY ALL
+UNION ALL SELECT 'avg_customer_basket', customer_id, {_Q_BILL}, CAST(sum(total_price) AS DOUBLE) / count(total_price) FROM checkout_view GROUP BY ALL
+UNION ALL SELECT 'monthly_diff_customer', customer_id, year_month,
+       monthly_price - lag(monthly_price) OVER (PARTITION BY customer_id ORDER BY year_month) FROM monthly"""
+
+ETL_RESTART_RECOVERY_SQL = ETL_END_TO_END_SQL

@@ -120,11 +120,12 @@ def zero_filled_grid(long_df: DataFrame, member: str, period: str, value: str,
 def wide_report(long_df: DataFrame, member: str, period: str, value: str) -> DataFrame:
     """Members as rows (ascending), non-null periods as sorted columns, 0 fill."""
     periods = period_labels(long_df, period)
-    keyed = long_df.where(F.col(period).isNotNull())
-    members = long_df.select(member).distinct()
-    pivoted = keyed.groupBy(member).pivot(period, periods).agg(F.first(value))
-    wide = members.join(pivoted, F.col(member).eqNullSafe(pivoted[member]), "left").drop(pivoted[member]) \
-        if periods else members
+    # Rows whose period is null still make their member a row (all zeros);
+    # only the listed, non-null periods become columns.
+    if periods:
+        wide = long_df.groupBy(member).pivot(period, periods).agg(F.first(value))
+    else:
+        wide = long_df.select(member).distinct()
     fill = {p: 0 for p in periods}
     return wide.na.fill(fill).select(member, *[F.col(f"`{p}`") for p in periods]).orderBy(member)
 

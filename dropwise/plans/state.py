@@ -27,10 +27,13 @@ REUSED_FEEDS = ("registrations", "instant_games", "lottery")
 
 
 class WarehouseState:
-    def __init__(self, inputs: Inputs, zone: str = DEFAULT_ZONE, history: dict | None = None):
+    def __init__(self, inputs: Inputs, zone: str = DEFAULT_ZONE, history: dict | None = None,
+                 loaded_rows: dict | None = None):
         self.inputs = inputs
         self.zone = zone
         self.history = history or {}
+        # Loaded rows read from a clean store instead of being checked here.
+        self.loaded_rows = loaded_rows
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE):
@@ -73,6 +76,8 @@ class WarehouseState:
 
     def loaded(self, feed: str) -> DataFrame:
         """Rows loaded into the clean table of ``feed``, with their drop."""
+        if self.loaded_rows is not None:
+            return self.loaded_rows[feed]
         _, decided = self._parts[feed]
         return decided.where(F.col("loaded"))
 
@@ -82,6 +87,12 @@ class WarehouseState:
         # One row per drop: bounded by the number of weekly drops.
         return self.loaded(feed).join(F.broadcast(stamps), "drop_folder", "left")
 
+    def release(self) -> None:
+        """Drop the kept copies of checked rows."""
+        if "_parts" in self.__dict__:
+            for _, decided in self._parts.values():
+                decided.unpersist()
+
     # -- warehouse ------------------------------------------------------
     @cached_property
     def _customer(self):
