@@ -429,3 +429,52 @@ def etl_restart_recovery(spark, data_dir) -> DataFrame:
         except StopRequested:
             continue
     return run_pipeline(spark, data_dir, out)
+
+
+def report_csv_roundtrip(spark, data_dir) -> DataFrame:
+    """Write billing_by_booking_month.csv, read it back with inferred types
+    (zero-padded months become numbers) and return its cells in long form."""
+    long_df = reports.billing_by(_state(spark, data_dir).billing_view, "booking_month")
+    folder = _scratch_folder(spark, "reports")
+    path = reports.write_report_csv(long_df, "booking_month", "quarter", "total_price", folder,
+                                    "billing_by_booking_month")
+    wide = reports.read_report_csv(spark, path)
+    first = wide.columns[0]
+    cells = reports.unpivot_report(wide, first, "quarter", "total_price")
+    return cells.select(F.col(first).cast("int").alias("booking_month"), "quarter",
+                        F.col("total_price").cast("double").alias("total_price"))
+
+
+# -- models ---------------------------------------------------------------
+
+def _checkout_with_type(st) -> DataFrame:
+    """Checkout rows with the product type of each line."""
+    t = st.ticket.select(F.col("id").alias("ticket_id"), "product_id", "price", "fee")
+    p = warehouse_broadcast(st.product.select(F.col("id").alias("product_id"), "type"))
+    rows = (st.booking.join(t, "ticket_id").join(p, "product_id")
+            .join(st.customer.select(F.col("id").alias("customer_id")), "customer_id", "left_semi"))
+    return rows.select("customer_id", "order_id", F.col("timestamp").alias("booking_datetime"),
+                       (F.col("price") + F.col("fee")).alias("total_price"), "type")
+
+
+def churn_risk_model(spark, data_dir) -> DataFrame:
+    """Risk that a customer buying in 2019-Q3 buys nothing in 2019-Q4."""
+    from dropwise.operators import models
+    st = _state(spark, data_dir)
+    typed = _checkout_with_type(st)
+    feats = models.customer_quarters(st.checkout_view, st.activity_view, st.registration,
+                                     models.lottery_share(typed))
+    return models.churn_risk_model(feats)
+
+
+def customer_kmeans_segments(spark, data_dir) -> DataFrame:
+    """Behaviour segments of buying customers (k-means on spend, frequency,
+    recency and lottery share)."""
+    from dropwise.operators import models
+    return models.customer_segments(_checkout_with_type(_state(spark, data_dir)))
+
+
+def spend_forecast_next_quarter(spark, data_dir) -> DataFrame:
+    """Next-quarter revenue per website and product type from a linear trend."""
+    from dropwise.operators import models
+    return models.spend_forecast_next_quarter(_state(spark, data_dir).billing_view)

@@ -361,3 +361,10 @@ UNION ALL SELECT 'monthly_diff_customer', customer_id, year_month,
        monthly_price - lag(monthly_price) OVER (PARTITION BY customer_id ORDER BY year_month) FROM monthly"""
 
 ETL_RESTART_RECOVERY_SQL = ETL_END_TO_END_SQL
+
+REPORT_CSV_ROUNDTRIP_SQL = WAREHOUSE_CTES + f"""
+, r AS (SELECT booking_month, {_Q_BILL} AS quarter, CAST(sum(total_price) AS DOUBLE) AS total_price
+        FROM billing_view GROUP BY ALL)
+SELECT CAST(m.booking_month AS INTEGER) AS booking_month, q.quarter, coalesce(r.total_price, 0) AS total_price
+FROM (SELECT DISTINCT booking_month FROM r) m, (SELECT DISTINCT quarter FROM r WHERE quarter IS NOT NULL) q
+LEFT JOIN r ON r.booking_month IS NOT DISTINCT FROM m.booking_month AND r.quarter = q.quarter"""
