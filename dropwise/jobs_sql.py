@@ -368,3 +368,165 @@ REPORT_CSV_ROUNDTRIP_SQL = WAREHOUSE_CTES + f"""
 SELECT CAST(m.booking_month AS INTEGER) AS booking_month, q.quarter, coalesce(r.total_price, 0) AS total_price
 FROM (SELECT DISTINCT booking_month FROM r) m, (SELECT DISTINCT quarter FROM r WHERE quarter IS NOT NULL) q
 LEFT JOIN r ON r.booking_month IS NOT DISTINCT FROM m.booking_month AND r.quarter = q.quarter"""
+
+# -- analytics --------------------------------------------------------------
+
+TOP_CUSTOMERS_BY_SPEND_SQL = WAREHOUSE_CTES + f"""
+, s AS (SELECT {_Q_BILL} AS quarter, customer_id, CAST(sum(total_price) AS DOUBLE) AS spend
+        FROM checkout_view WHERE total_price IS NOT NULL AND {_Q_BILL} IS NOT NULL GROUP BY ALL)
+SELECT quarter, rank, customer_id, spend FROM (
+  SELECT *, row_number() OVER (PARTITION BY quarter ORDER BY spend DESC, customer_id)::INTEGER AS rank FROM s)
+WHERE rank <= 100"""
+
+TOP_GAMES_BY_QUARTER_SQL = WAREHOUSE_CTES + f"""
+, s AS (SELECT {_Q_BILL} AS quarter, name, type, CAST(sum(total_price) AS DOUBLE) AS revenue, count(*)::BIGINT AS tickets
+        FROM billing_view WHERE total_price IS NOT NULL AND {_Q_BILL} IS NOT NULL GROUP BY ALL)
+SELECT quarter, rank, name, type, revenue, tickets FROM (
+  SELECT *, row_number() OVER (PARTITION BY quarter ORDER BY revenue DESC, name, type)::INTEGER AS rank FROM s)
+WHERE rank <= 5"""
+
+DAILY_ACTIVE_CUSTOMERS_SQL = WAREHOUSE_CTES + """
+SELECT CAST(login_datetime AS DATE) AS login_date, website, count(DISTINCT customer_id)::BIGINT AS active_customers,
+       count(*)::BIGINT AS logins
+FROM activity_view WHERE login_datetime IS NOT NULL GROUP BY ALL"""
+
+AVG_ORDER_VALUE_SQL = WAREHOUSE_CTES + """
+, o AS (SELECT customer_id, order_id, sum(total_price) AS order_total, min(booking_datetime) AS t
+        FROM checkout_view GROUP BY ALL HAVING min(booking_datetime) IS NOT NULL)
+SELECT customer_id, strftime(t, '%Y') || '-Q' || quarter(t) AS quarter, count(*)::BIGINT AS orders,
+       CAST(sum(order_total) AS DOUBLE) / count(order_total) AS avg_order_value
+FROM o GROUP BY ALL"""
+
+DISCOUNT_USAGE_BY_QUARTER_SQL = WAREHOUSE_CTES + """
+SELECT d.category, d.type, strftime(b.timestamp, '%Y') || '-Q' || quarter(b.timestamp) AS quarter,
+       count(*)::BIGINT AS tickets, CAST(sum(d.value) AS DECIMAL(28,4)) AS discount_minor,
+       CAST(sum(t.price + t.fee) AS DOUBLE) AS billed
+FROM booking b JOIN ticket t ON b.ticket_id = t.id JOIN product p ON t.product_id = p.id
+JOIN discount d ON t.discount_id = d.id
+GROUP BY ALL"""
+
+UNKNOWN_CUSTOMER_ACTIVITY_SQL = WAREHOUSE_CTES + """
+SELECT strftime(b.timestamp, '%Y') || '-Q' || quarter(b.timestamp) AS quarter, count(*)::BIGINT AS bookings,
+       count(DISTINCT b.customer_id)::BIGINT AS unknown_customers, CAST(sum(t.price + t.fee) AS DOUBLE) AS revenue
+FROM booking b JOIN ticket t ON b.ticket_id = t.id JOIN product p ON t.product_id = p.id
+WHERE b.customer_id NOT IN (SELECT id FROM customer)
+GROUP BY ALL"""
+
+SITE_FUNNEL_BY_QUARTER_SQL = WAREHOUSE_CTES + f"""
+, parts AS (
+  SELECT website, strftime(dateofregistration, '%Y') || '-Q' || quarter(dateofregistration) AS quarter,
+         count(*) AS registrations, NULL::BIGINT AS active_customers, NULL::BIGINT AS buying_customers,
+         NULL::DOUBLE AS revenue FROM registration GROUP BY ALL
+  UNION ALL SELECT website, {_Q_LOGIN}, NULL, count(DISTINCT customer_id), NULL, NULL FROM activity_view GROUP BY ALL
+  UNION ALL SELECT website, {_Q_BILL}, NULL, NULL, count(DISTINCT customer_id), NULL FROM checkout_view GROUP BY ALL
+  UNION ALL SELECT website, {_Q_BILL}, NULL, NULL, NULL, CAST(sum(total_price) AS DOUBLE) FROM billing_view GROUP BY ALL)
+SELECT website, quarter, coalesce(sum(registrations), 0)::BIGINT AS registrations,
+       coalesce(sum(active_customers), 0)::BIGINT AS active_customers,
+       coalesce(sum(buying_customers), 0)::BIGINT AS buying_customers, sum(revenue) AS revenue
+FROM parts GROUP BY ALL"""
+
+CUSTOMER_360_SQL = WAREHOUSE_CTES + """
+, r AS (SELECT customer_id, arg_min(dateofregistration, id) AS registered_at, arg_min(website, id) AS registration_website
+        FROM registration GROUP BY customer_id)
+, l AS (SELECT customer_id, count(*) AS logins, min(login_datetime) AS first_login, max(login_datetime) AS last_login
+        FROM activity_view GROUP BY customer_id)
+, s AS (SELECT customer_id, count(*) AS bookings, count(DISTINCT order_id) AS orders,
+               CAST(sum(total_price) AS DOUBLE) AS total_spend, max(booking_datetime) AS last_booking
+        FROM checkout_view GROUP BY customer_id)
+SELECT c.id AS customer_id, r.registered_at, r.registration_website, coalesce(l.logins, 0)::BIGINT AS logins,
+       l.first_login, l.last_login, coalesce(s.bookings, 0)::BIGINT AS bookings, coalesce(s.orders, 0)::BIGINT AS orders,
+       coalesce(s.total_spend, 0.0) AS total_spend, s.last_booking
+FROM customer c LEFT JOIN r ON r.customer_id = c.id LEFT JOIN l ON l.customer_id = c.id
+LEFT JOIN s ON s.customer_id = c.id"""
+
+REGISTRATION_COHORT_RETENTION_SQL = WAREHOUSE_CTES + """
+, first_reg AS (SELECT customer_id, min(dateofregistration) AS reg FROM registration
+                WHERE dateofregistration IS NOT NULL AND customer_id IN (SELECT id FROM customer) GROUP BY customer_id)
+, cohorts AS (SELECT customer_id, strftime(reg, '%Y-%m') AS cohort, year(reg) * 12 + month(reg) AS cm FROM first_reg)
+, sizes AS (SELECT cohort, count(*)::BIGINT AS cohort_size FROM cohorts GROUP BY cohort)
+, act AS (SELECT c.cohort, CAST(year(a.login_datetime) * 12 + month(a.login_datetime) - c.cm AS INTEGER) AS months_since,
+                 count(DISTINCT a.customer_id)::BIGINT AS active_customers
+          FROM activity_view a JOIN cohorts c ON a.customer_id = c.customer_id
+          WHERE a.login_datetime IS NOT NULL AND year(a.login_datetime) * 12 + month(a.login_datetime) - c.cm >= 0
+          GROUP BY ALL)
+SELECT act.cohort, act.months_since, sizes.cohort_size, act.active_customers FROM act JOIN sizes USING (cohort)"""
+
+_EVENT_LOTTERY = "CASE WHEN abs(CAST(trunc(" + _decimal("timestampunix") + ") AS BIGINT)) <= 253402300799 THEN " \
+    "make_timestamp(CAST(trunc(" + _decimal("timestampunix") + ") AS BIGINT) * 1000000) END"
+
+LATE_ROW_PROFILE_SQL = WAREHOUSE_CTES + f"""
+, ev AS (
+  SELECT drop_folder, 'logins' AS feed, {_ts('timestamp')} AS e FROM logins_loaded
+  UNION ALL SELECT drop_folder, 'registrations', {_ts('timestamp')} FROM registrations_loaded
+  UNION ALL SELECT drop_folder, 'instant_games', {_ts('timestamp')} FROM instant_games_loaded
+  UNION ALL SELECT drop_folder, 'lottery', {_EVENT_LOTTERY} FROM lottery_loaded)
+, w AS (SELECT *, CAST(CAST(regexp_extract(drop_folder, '([^/]*)$', 1) AS DATE) - INTERVAL 7 DAY AS TIMESTAMP) AS ws FROM ev)
+SELECT drop_folder, feed, count(*)::BIGINT AS loaded, count(*) FILTER (WHERE e < ws)::BIGINT AS late,
+       CAST(max(CASE WHEN e < ws THEN floor(epoch(ws - e) / 86400) END) AS INTEGER) AS max_lateness_days,
+       count(*) FILTER (WHERE e IS NULL)::BIGINT AS unparsed
+FROM w GROUP BY ALL"""
+
+ORPHAN_CHECK_SQL = WAREHOUSE_CTES + """
+SELECT 'login.id->customer.id' AS relation, id AS key_value, count(*)::BIGINT AS rows FROM login
+  WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM customer) GROUP BY id
+UNION ALL SELECT 'registration.customer_id->customer.id', customer_id, count(*) FROM registration
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM customer) GROUP BY customer_id
+UNION ALL SELECT 'ticket.product_id->product.id', CAST(product_id AS VARCHAR), count(*) FROM ticket
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM product) GROUP BY product_id
+UNION ALL SELECT 'ticket.discount_id->discount.id', CAST(discount_id AS VARCHAR), count(*) FROM ticket
+  WHERE discount_id IS NOT NULL AND discount_id NOT IN (SELECT id FROM discount) GROUP BY discount_id
+UNION ALL SELECT 'booking.customer_id->customer.id', customer_id, count(*) FROM booking
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM customer) GROUP BY customer_id
+UNION ALL SELECT 'booking.ticket_id->ticket.id', ticket_id, count(*) FROM booking
+  WHERE ticket_id IS NOT NULL AND ticket_id NOT IN (SELECT id FROM ticket) GROUP BY ticket_id"""
+
+
+def _nulls(table: str, cols) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'null_value' AS violation, "
+        f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS rows FROM {table}" for c in cols)
+
+
+CONSTRAINT_CHECK_SQL = WAREHOUSE_CTES + f"""
+SELECT * FROM (
+  {_nulls('customer', ('email', 'dateofbirth'))}
+  UNION ALL {_nulls('discount', ('category', 'value', 'type'))}
+  UNION ALL {_nulls('login', ('website', 'timestamp'))}
+  UNION ALL {_nulls('registration', ('website', 'dateofregistration', 'customer_id'))}
+  UNION ALL {_nulls('product', ('name', 'type'))}
+  UNION ALL {_nulls('ticket', ('product_id',))}
+  UNION ALL {_nulls('booking', ('order_id', 'customer_id', 'ticket_id', 'timestamp', 'website'))}
+  UNION ALL SELECT 'customer', 'id', 'set_aside_key', count(*)::BIGINT FROM customer_set_aside
+  UNION ALL SELECT 'ticket', 'id', 'set_aside_key', count(*)::BIGINT FROM ticket_set_aside
+  UNION ALL SELECT 'booking', 'ticket_id', 'set_aside_key', count(*)::BIGINT FROM ticket_set_aside
+) WHERE rows > 0"""
+
+CUSTOMER_RFM_SCORES_SQL = WAREHOUSE_CTES + """
+, base AS (SELECT customer_id, CAST(DATE '2020-01-01' - CAST(max(booking_datetime) AS DATE) AS INTEGER) AS recency_days,
+                  count(DISTINCT order_id)::BIGINT AS frequency, CAST(sum(coalesce(total_price, 0)) AS DOUBLE) AS monetary
+           FROM checkout_view WHERE booking_datetime IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, recency_days, frequency, monetary,
+       ntile(5) OVER (ORDER BY recency_days DESC, customer_id)::INTEGER AS r_score,
+       ntile(5) OVER (ORDER BY frequency, customer_id)::INTEGER AS f_score,
+       ntile(5) OVER (ORDER BY monetary, customer_id)::INTEGER AS m_score
+FROM base"""
+
+DELETE_SET_NULL_SQL = WAREHOUSE_CTES + """
+, dc AS (SELECT DISTINCT old_key FROM master_changes WHERE action = 'delete' AND entity = 'customer')
+, dd AS (SELECT id FROM discount WHERE discount IN (SELECT old_key FROM master_changes WHERE action = 'delete' AND entity = 'discount'))
+SELECT 'login' AS table_name, 'id' AS column_name, id AS old_value, count(*)::BIGINT AS rows FROM login
+  WHERE id IN (SELECT old_key FROM dc) GROUP BY id
+UNION ALL SELECT 'registration', 'customer_id', customer_id, count(*) FROM registration
+  WHERE customer_id IN (SELECT old_key FROM dc) GROUP BY customer_id
+UNION ALL SELECT 'ticket', 'discount_id', CAST(discount_id AS VARCHAR), count(*) FROM ticket
+  WHERE discount_id IN (SELECT id FROM dd) GROUP BY discount_id"""
+
+DELETE_CASCADE_SQL = WAREHOUSE_CTES + """
+, gp AS (SELECT p.id FROM product p JOIN (SELECT DISTINCT old_key, product_type FROM master_changes
+         WHERE action = 'delete' AND entity = 'product') m ON p.name = m.old_key AND p.type = m.product_type)
+, gt AS (SELECT id FROM ticket WHERE product_id IN (SELECT id FROM gp))
+, gb AS (SELECT * FROM booking WHERE ticket_id IN (SELECT id FROM gt)
+         OR customer_id IN (SELECT old_key FROM master_changes WHERE action = 'delete' AND entity = 'customer'))
+SELECT 'product' AS table_name, CAST(id AS VARCHAR) AS key, 1::BIGINT AS rows FROM gp
+UNION ALL SELECT 'ticket', id, count(*)::BIGINT FROM gt GROUP BY id
+UNION ALL SELECT 'booking', ticket_id, count(*)::BIGINT FROM gb GROUP BY ticket_id"""
