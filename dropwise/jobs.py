@@ -143,7 +143,7 @@ billing_by_booking_month = _billing("booking_month")
 
 def _activity(dim):
     def job(spark, data_dir) -> DataFrame:
-        return reports.active_customers_by(_state(spark, data_dir).activity_view, dim)
+        return reports.active_customers_by(_state(spark, data_dir).daily_activity, dim)
     job.__name__ = f"active_customers_by_{dim}"
     job.__doc__ = f"Distinct active customers, logins and id sum per {dim} and quarter."
     return job
@@ -179,7 +179,7 @@ def report_unpivot(spark, data_dir) -> DataFrame:
 
 
 def _monthly_activity_grid(spark, data_dir):
-    long_df = reports.active_customers_by(_state(spark, data_dir).activity_view, "login_month")
+    long_df = reports.active_customers_by(_state(spark, data_dir).daily_activity, "login_month")
     return reports.zero_filled_grid(long_df, "login_month", "quarter", "total_customers")
 
 
@@ -201,7 +201,7 @@ def report_preview(spark, data_dir, n: int = 1000) -> DataFrame:
 
 
 def month_name_labels(spark, data_dir) -> DataFrame:
-    long_df = reports.active_customers_by(_state(spark, data_dir).activity_view, "login_month")
+    long_df = reports.active_customers_by(_state(spark, data_dir).daily_activity, "login_month")
     return reports.with_month_name(
         long_df.where(F.col("login_month").isNotNull())
         .select("login_month", "quarter", "total_customers"), "login_month")
@@ -235,7 +235,7 @@ def top_games_by_quarter(spark, data_dir) -> DataFrame:
 
 def daily_active_customers(spark, data_dir) -> DataFrame:
     from dropwise.operators import analytics
-    return analytics.daily_active_customers(_state(spark, data_dir).activity_view)
+    return analytics.daily_active_customers(_state(spark, data_dir).daily_activity)
 
 
 def avg_order_value(spark, data_dir) -> DataFrame:
@@ -260,7 +260,7 @@ def unknown_customer_activity(spark, data_dir) -> DataFrame:
 def site_funnel_by_quarter(spark, data_dir) -> DataFrame:
     from dropwise.operators import analytics
     st = _state(spark, data_dir)
-    return analytics.site_funnel_by_quarter(st.registration, st.activity_view, st.checkout_view,
+    return analytics.site_funnel_by_quarter(st.registration, st.daily_activity, st.checkout_view,
                                             st.billing_view)
 
 
@@ -278,7 +278,7 @@ def customer_360(spark, data_dir) -> DataFrame:
 def registration_cohort_retention(spark, data_dir) -> DataFrame:
     from dropwise.operators import analytics
     st = _state(spark, data_dir)
-    return analytics.registration_cohort_retention(st.customer, st.registration, st.activity_view)
+    return analytics.registration_cohort_retention(st.customer, st.registration, st.daily_activity)
 
 
 def late_row_profile(spark, data_dir) -> DataFrame:

@@ -44,11 +44,13 @@ def top_games_by_quarter(billing: DataFrame, n: int = 5) -> DataFrame:
             .select("quarter", F.col("rank").cast("int"), "name", "type", "revenue", "tickets"))
 
 
-def daily_active_customers(activity: DataFrame) -> DataFrame:
-    return (activity.where(F.col("login_datetime").isNotNull())
-            .groupBy(F.to_date("login_datetime").alias("login_date"), "website")
+def daily_active_customers(daily: DataFrame) -> DataFrame:
+    """Distinct customers and logins per day and website, from the per-day
+    activity reduction (:func:`dropwise.operators.views.daily_activity`)."""
+    return (daily.where(F.col("login_date").isNotNull())
+            .groupBy("login_date", "website")
             .agg(F.count_distinct("customer_id").alias("active_customers"),
-                 F.count("*").alias("logins")))
+                 F.sum("n").cast("long").alias("logins")))
 
 
 def avg_order_value(checkout: DataFrame) -> DataFrame:
@@ -180,8 +182,9 @@ def registration_cohort_retention(customer: DataFrame, registration: DataFrame,
                            (F.year("reg") * 12 + F.month("reg")).alias("_cm"))
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     # Pre-aggregate logins to one row per customer and month before joining.
-    months = (activity.where(F.col("login_datetime").isNotNull())
-              .select("customer_id", (F.year("login_datetime") * 12 + F.month("login_datetime")).alias("_lm"))
+    ts = "login_date" if "login_date" in activity.columns else "login_datetime"
+    months = (activity.where(F.col(ts).isNotNull())
+              .select("customer_id", (F.year(ts) * 12 + F.month(ts)).alias("_lm"))
               .distinct())
     joined = months.join(cohorts, "customer_id").withColumn("months_since", (F.col("_lm") - F.col("_cm")).cast("int"))
     active = (joined.where(F.col("months_since") >= 0)

@@ -35,14 +35,19 @@ def billing_by(billing: DataFrame, dim: str) -> DataFrame:
 
 
 def active_customers_by(activity: DataFrame, dim: str) -> DataFrame:
-    """Distinct customers, logins and the id sum per member and quarter."""
+    """Distinct customers, logins and the id sum per member and quarter.
+
+    ``activity`` is the activity view, or its per-day reduction with a login
+    count ``n`` (:func:`dropwise.operators.views.daily_activity`).
+    """
     _check_dimension(dim, ACTIVITY_DIMENSIONS)
     quarter = quarter_label("login_year", "login_quarter")
+    weight = F.col("n") if "n" in activity.columns else F.lit(1).cast("long")
     id_value = F.coalesce(F.col("customer_id").try_cast("long"), F.lit(0))
     return (activity.groupBy(F.col(dim), quarter.alias("quarter"))
             .agg(F.count_distinct("customer_id").alias("total_customers"),
-                 F.count("*").alias("logins"),
-                 F.try_sum(id_value).alias("customer_id_sum")))
+                 F.sum(weight).cast("long").alias("logins"),
+                 F.try_sum(id_value * weight).alias("customer_id_sum")))
 
 
 def avg_customer_basket(checkout: DataFrame) -> DataFrame:

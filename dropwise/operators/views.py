@@ -71,3 +71,22 @@ def checkout_view(booking: DataFrame, ticket: DataFrame, customer: DataFrame) ->
 
 CHECKOUT_COLUMNS = ("customer_id", "order_id", "booking_datetime", "booking_year", "booking_month",
                     "booking_day", "booking_quarter", "total_price", "currency", "website")
+
+
+def daily_activity(login: DataFrame, customer: DataFrame) -> DataFrame:
+    """activity_view reduced to one row per (customer, website, login day)
+    with the number of logins ``n`` and the same calendar columns.
+
+    Logins are counted per day before the join (map-side combine), so a
+    customer with a large share of all logins contributes a few rows per day
+    instead of all its logins; reports over it equal those over the view.
+    """
+    per_day = (login.groupBy(F.col("id").alias("customer_id"), "website",
+                             F.to_date("timestamp").alias("login_date"))
+               .agg(F.count("*").alias("n")))
+    known = per_day.join(customer.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    d = F.col("login_date")
+    return known.select(
+        "customer_id", "website", "login_date", "n", year_text(d).alias("login_year"),
+        month_text(d).alias("login_month"), monday_week(d).alias("login_week"),
+        day_text(d).alias("login_day"), quarter_number(d).alias("login_quarter"))

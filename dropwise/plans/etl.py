@@ -178,7 +178,7 @@ def _run_batch(spark, inputs: Inputs, full: WarehouseState, output_dir: str, zon
     stored = {t: spark.read.parquet(os.path.join(snapshot, t)) for t in TABLE_COLUMNS}
     from dropwise.operators import views
     billing = views.billing_view(stored["booking"], stored["ticket"], stored["product"])
-    activity = views.activity_view(stored["login"], stored["customer"])
+    activity = views.daily_activity(stored["login"], stored["customer"])
     checkout = views.checkout_view(stored["booking"], stored["ticket"], stored["customer"])
     longs = long_reports(billing, activity, checkout)
     _write(longs, os.path.join(output_dir, "reports_long"))

@@ -160,6 +160,10 @@ class WarehouseState:
     def activity_view(self) -> DataFrame:
         return views.activity_view(self.login, self.customer)
 
+    @cached_property
+    def daily_activity(self) -> DataFrame:
+        return views.daily_activity(self.login, self.customer)
+
     @cached_property
     def checkout_view(self) -> DataFrame:
         return views.checkout_view(self.booking, self.ticket, self.customer)
