@@ -530,3 +530,58 @@ DELETE_CASCADE_SQL = WAREHOUSE_CTES + """
 SELECT 'product' AS table_name, CAST(id AS VARCHAR) AS key, 1::BIGINT AS rows FROM gp
 UNION ALL SELECT 'ticket', id, count(*)::BIGINT FROM gt GROUP BY id
 UNION ALL SELECT 'booking', ticket_id, count(*)::BIGINT FROM gb GROUP BY ticket_id"""
+
+HEAVY_HITTER_CUSTOMERS_SQL = WAREHOUSE_CTES + """
+, r AS (SELECT strftime(timestamp, '%Y') || '-Q' || quarter(timestamp) AS quarter, id FROM login WHERE timestamp IS NOT NULL)
+, c AS (SELECT quarter, id, count(*) AS logins FROM r GROUP BY ALL)
+, t AS (SELECT quarter, count(*) AS n FROM r GROUP BY quarter)
+SELECT c.quarter, c.id, c.logins::BIGINT AS logins, c.logins / t.n AS share
+FROM c JOIN t ON c.quarter IS NOT DISTINCT FROM t.quarter WHERE c.logins * 100 >= t.n"""
+
+RESTAMP_ON_UPDATE_SQL = WAREHOUSE_CTES + """
+, m AS (SELECT l.file_name, l.line_no, c.column_name, c.new_value, c.corrected_at, c.correction_id, CASE c.column_name WHEN 'timestamp' THEN l.timestamp WHEN 'site' THEN l.site WHEN 'customernumber' THEN l.customernumber END AS old_value FROM logins_loaded l JOIN corrections c ON c.feed = 'logins' AND c.record_key = l.customernumber AND c.column_name IN ('timestamp', 'site', 'customernumber') UNION ALL SELECT l.file_name, l.line_no, c.column_name, c.new_value, c.corrected_at, c.correction_id, CASE c.column_name WHEN 'timestamp' THEN l.timestamp WHEN 'site' THEN l.site WHEN 'customeremail' THEN l.customeremail WHEN 'dateofbirth' THEN l.dateofbirth WHEN 'familyname' THEN l.familyname WHEN 'givennames' THEN l.givennames WHEN 'primaryaddress_addressline' THEN l.primaryaddress_addressline WHEN 'primaryaddress_city' THEN l.primaryaddress_city WHEN 'primaryaddress_federalstate' THEN l.primaryaddress_federalstate WHEN 'primaryaddress_postalcode' THEN l.primaryaddress_postalcode WHEN 'primaryaddress_sovereignstate' THEN l.primaryaddress_sovereignstate WHEN 'primaryaddress_street' THEN l.primaryaddress_street WHEN 'registrationdate' THEN l.registrationdate WHEN 'customernumber' THEN l.customernumber END AS old_value FROM registrations_loaded l JOIN corrections c ON c.feed = 'registrations' AND c.record_key = l.customernumber AND c.column_name IN ('timestamp', 'site', 'customeremail', 'dateofbirth', 'familyname', 'givennames', 'primaryaddress_addressline', 'primaryaddress_city', 'primaryaddress_federalstate', 'primaryaddress_postalcode', 'primaryaddress_sovereignstate', 'primaryaddress_street', 'registrationdate', 'customernumber') UNION ALL SELECT l.file_name, l.line_no, c.column_name, c.new_value, c.corrected_at, c.correction_id, CASE c.column_name WHEN 'timestamp' THEN l.timestamp WHEN 'sitetid' THEN l.sitetid WHEN 'customernumber' THEN l.customernumber WHEN 'currency' THEN l.currency WHEN 'aggregationkey' THEN l.aggregationkey WHEN 'gamename' THEN l.gamename WHEN 'highfrequencygame' THEN l.highfrequencygame WHEN 'priceineur' THEN l.priceineur WHEN 'feeineur' THEN l.feeineur WHEN 'ticketexternalid' THEN l.ticketexternalid WHEN 'winningsineur' THEN l.winningsineur END AS old_value FROM instant_games_loaded l JOIN corrections c ON c.feed = 'instant_games' AND c.record_key = l.ticketexternalid AND c.column_name IN ('timestamp', 'sitetid', 'customernumber', 'currency', 'aggregationkey', 'gamename', 'highfrequencygame', 'priceineur', 'feeineur', 'ticketexternalid', 'winningsineur') UNION ALL SELECT l.file_name, l.line_no, c.column_name, c.new_value, c.corrected_at, c.correction_id, CASE c.column_name WHEN 'timestampunix' THEN l.timestampunix WHEN 'site' THEN l.site WHEN 'customernumber' THEN l.customernumber WHEN 'currency' THEN l.currency WHEN 'amountincents' THEN l.amountincents WHEN 'feeamountincents' THEN l.feeamountincents WHEN 'game' THEN l.game WHEN 'orderidentifier' THEN l.orderidentifier WHEN 'paymentamountincents' THEN l.paymentamountincents WHEN 'ticketid' THEN l.ticketid WHEN 'betindex' THEN l.betindex WHEN 'discount' THEN l.discount END AS old_value FROM lottery_loaded l JOIN corrections c ON c.feed = 'lottery' AND c.record_key = l.ticketid AND c.column_name IN ('timestampunix', 'site', 'customernumber', 'currency', 'amountincents', 'feeamountincents', 'game', 'orderidentifier', 'paymentamountincents', 'ticketid', 'betindex', 'discount'))
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY file_name, line_no, column_name
+                                          ORDER BY corrected_at DESC, correction_id DESC) AS rn,
+                     max(corrected_at) OVER (PARTITION BY file_name, line_no) AS audittime FROM m)
+SELECT file_name, line_no, column_name, old_value, new_value, audittime FROM ranked WHERE rn = 1"""
+
+QUARANTINE_RELEASE_SQL = WAREHOUSE_CTES + """
+, latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no
+                                                         ORDER BY reviewed_at DESC, review_id DESC) AS rn_
+                            FROM quarantine_reviews) WHERE rn_ = 1),
+logins_q AS (SELECT c.*, l.decision, l.reviewed_at, l.review_id FROM logins_checked c
+  JOIN latest l ON c.file_name = l.file_name AND c.line_no = l.line_no WHERE c.reject_rule IS NOT NULL),
+logins_rel AS (SELECT file_name, line_no, src, row_number() OVER (PARTITION BY timestamp, site, customernumber
+    ORDER BY src, reviewed_at, review_id, file_name, line_no) AS rn FROM (
+  SELECT file_name, line_no, reviewed_at, review_id, timestamp, site, customernumber, 1 AS src FROM logins_q WHERE decision = 'release'
+  UNION ALL SELECT NULL, NULL, NULL, NULL, timestamp, site, customernumber, 0 FROM logins_loaded)),\nregistrations_q AS (SELECT c.*, l.decision, l.reviewed_at, l.review_id FROM registrations_checked c
+  JOIN latest l ON c.file_name = l.file_name AND c.line_no = l.line_no WHERE c.reject_rule IS NOT NULL),
+registrations_rel AS (SELECT file_name, line_no, src, row_number() OVER (PARTITION BY timestamp, site, customeremail, dateofbirth, familyname, givennames, primaryaddress_addressline, primaryaddress_city, primaryaddress_federalstate, primaryaddress_postalcode, primaryaddress_sovereignstate, primaryaddress_street, registrationdate, customernumber
+    ORDER BY src, reviewed_at, review_id, file_name, line_no) AS rn FROM (
+  SELECT file_name, line_no, reviewed_at, review_id, timestamp, site, customeremail, dateofbirth, familyname, givennames, primaryaddress_addressline, primaryaddress_city, primaryaddress_federalstate, primaryaddress_postalcode, primaryaddress_sovereignstate, primaryaddress_street, registrationdate, customernumber, 1 AS src FROM registrations_q WHERE decision = 'release'
+  UNION ALL SELECT NULL, NULL, NULL, NULL, timestamp, site, customeremail, dateofbirth, familyname, givennames, primaryaddress_addressline, primaryaddress_city, primaryaddress_federalstate, primaryaddress_postalcode, primaryaddress_sovereignstate, primaryaddress_street, registrationdate, customernumber, 0 FROM registrations_loaded)),\ninstant_games_q AS (SELECT c.*, l.decision, l.reviewed_at, l.review_id FROM instant_games_checked c
+  JOIN latest l ON c.file_name = l.file_name AND c.line_no = l.line_no WHERE c.reject_rule IS NOT NULL),
+instant_games_rel AS (SELECT file_name, line_no, src, row_number() OVER (PARTITION BY timestamp, sitetid, customernumber, currency, aggregationkey, gamename, highfrequencygame, priceineur, feeineur, ticketexternalid, winningsineur
+    ORDER BY src, reviewed_at, review_id, file_name, line_no) AS rn FROM (
+  SELECT file_name, line_no, reviewed_at, review_id, timestamp, sitetid, customernumber, currency, aggregationkey, gamename, highfrequencygame, priceineur, feeineur, ticketexternalid, winningsineur, 1 AS src FROM instant_games_q WHERE decision = 'release'
+  UNION ALL SELECT NULL, NULL, NULL, NULL, timestamp, sitetid, customernumber, currency, aggregationkey, gamename, highfrequencygame, priceineur, feeineur, ticketexternalid, winningsineur, 0 FROM instant_games_loaded)),\nlottery_q AS (SELECT c.*, l.decision, l.reviewed_at, l.review_id FROM lottery_checked c
+  JOIN latest l ON c.file_name = l.file_name AND c.line_no = l.line_no WHERE c.reject_rule IS NOT NULL),
+lottery_rel AS (SELECT file_name, line_no, src, row_number() OVER (PARTITION BY timestampunix, site, customernumber, currency, amountincents, feeamountincents, game, orderidentifier, paymentamountincents, ticketid, betindex, discount
+    ORDER BY src, reviewed_at, review_id, file_name, line_no) AS rn FROM (
+  SELECT file_name, line_no, reviewed_at, review_id, timestampunix, site, customernumber, currency, amountincents, feeamountincents, game, orderidentifier, paymentamountincents, ticketid, betindex, discount, 1 AS src FROM lottery_q WHERE decision = 'release'
+  UNION ALL SELECT NULL, NULL, NULL, NULL, timestampunix, site, customernumber, currency, amountincents, feeamountincents, game, orderidentifier, paymentamountincents, ticketid, betindex, discount, 0 FROM lottery_loaded))
+SELECT q.file_name, q.line_no, 'logins' AS feed, q.reject_rule, q.decision, coalesce(r.src = 1 AND r.rn = 1, false) AS loaded FROM logins_q q LEFT JOIN logins_rel r ON r.file_name = q.file_name AND r.line_no = q.line_no UNION ALL SELECT q.file_name, q.line_no, 'registrations' AS feed, q.reject_rule, q.decision, coalesce(r.src = 1 AND r.rn = 1, false) AS loaded FROM registrations_q q LEFT JOIN registrations_rel r ON r.file_name = q.file_name AND r.line_no = q.line_no UNION ALL SELECT q.file_name, q.line_no, 'instant_games' AS feed, q.reject_rule, q.decision, coalesce(r.src = 1 AND r.rn = 1, false) AS loaded FROM instant_games_q q LEFT JOIN instant_games_rel r ON r.file_name = q.file_name AND r.line_no = q.line_no UNION ALL SELECT q.file_name, q.line_no, 'lottery' AS feed, q.reject_rule, q.decision, coalesce(r.src = 1 AND r.rn = 1, false) AS loaded FROM lottery_q q LEFT JOIN lottery_rel r ON r.file_name = q.file_name AND r.line_no = q.line_no"""
+
+LATE_ARRIVAL_RESTATEMENT_SQL = WAREHOUSE_CTES + """
+, per AS (SELECT c.type, strftime(c.timestamp, '%Y') || '-Q' || quarter(c.timestamp) AS quarter, c.drop_folder,
+                 sum(c.price + c.fee) AS s, count(*) AS n
+          FROM creating_lines c JOIN product p ON c.name = p.name AND c.type = p.type GROUP BY ALL)
+, run AS (SELECT *, sum(s) OVER (PARTITION BY type, quarter ORDER BY drop_folder
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+                 sum(s) OVER (PARTITION BY type, quarter ORDER BY drop_folder
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
+                 coalesce(sum(n) OVER (PARTITION BY type, quarter ORDER BY drop_folder
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prev_n FROM per)
+SELECT drop_folder, type, quarter, CASE WHEN prev_n > 0 THEN CAST(prev AS DOUBLE) END AS previous_total,
+       CAST(cum AS DOUBLE) AS new_total
+FROM run WHERE prev_n = 0 OR (CASE WHEN prev_n > 0 THEN CAST(prev AS DOUBLE) END) IS DISTINCT FROM CAST(cum AS DOUBLE)"""

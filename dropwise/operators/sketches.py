@@ -45,7 +45,7 @@ def approx_spend_quantiles(checkout: DataFrame, accuracy: int = 10000) -> DataFr
         F.percentile_approx("spend", 0.9, accuracy).alias("p90"))
 
 
-def heavy_hitter_customers(login: DataFrame, min_share: float = 0.01) -> DataFrame:
+def heavy_hitter_customers(login: DataFrame, min_percent: int = 1) -> DataFrame:
     rows = (login.where(F.col("timestamp").isNotNull())
             .select(quarter_label(F.date_format("timestamp", "yyyy"), F.quarter("timestamp")).alias("quarter"),
                     "id"))
@@ -53,5 +53,5 @@ def heavy_hitter_customers(login: DataFrame, min_share: float = 0.01) -> DataFra
     totals = rows.groupBy("quarter").agg(F.count("*").alias("_n"))
     # One row per quarter: broadcast.
     return (per_id.join(F.broadcast(totals), "quarter")
-            .where(F.col("logins") >= F.lit(min_share) * F.col("_n"))
+            .where(F.col("logins") * 100 >= F.lit(min_percent) * F.col("_n"))
             .select("quarter", "id", "logins", (F.col("logins") / F.col("_n")).alias("share")))
