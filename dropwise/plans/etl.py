@@ -6,16 +6,17 @@ Store layout under ``output_dir``::
     manifest/                      per-file status, one partition per drop
     quarantine/<feed>/             rejected rows with reject_rule, per drop
     clean/<feed>/                  loaded rows with audittime, per drop
-    warehouse/<table>/             the seven tables, one snapshot per run
-    reports/<report>.csv           wide reports of the latest snapshot
+    warehouse/<table>/             the seven tables, one partition per loading drop
+    reports/<report>.csv           wide reports over all committed drops
     reports_long/                  the same reports in long form
     run_log/                       one marker per completed drop
 
 A run takes the drops that have no run-log marker, in batches of
 ``drops_per_run``.  For each batch it writes quarantine and clean
 partitions (dynamic partition overwrite, so a retry replaces exactly its
-own partial output), then a new warehouse snapshot and the reports, and
-writes the run-log markers last.  Rows of drops without a marker are never
+own partial output), loads the batch into the warehouse incrementally (new
+members get ids after the stored maximum), rewrites the reports, and writes
+the run-log markers last.  Rows of drops without a marker are never
 read as history, so a stop anywhere leaves nothing that a restart would
 double.  Audit stamps come from the drop's arrival time, not the clock, so
 a restarted run stamps exactly as an uninterrupted one.
@@ -163,19 +164,12 @@ def _run_batch(spark, inputs: Inputs, full: WarehouseState, output_dir: str, zon
                os.path.join(output_dir, "clean", spec.feed), "drop_folder")
     if stop_after == "clean":
         raise StopRequested("clean")
-    # The warehouse is a function of all committed and batch clean rows; ids
-    # are numbered by (first drop, key) and therefore stable across runs.
-    committed = set(done) | set(names)
-    loaded = {spec.feed: spark.read.parquet(os.path.join(output_dir, "clean", spec.feed))
-              .where(F.col("drop_folder").isin(sorted(committed)))
-              for spec in FEEDS}
-    wh = WarehouseState(step_inputs, zone, loaded_rows=loaded)
-    snapshot = os.path.join(output_dir, "warehouse", "snapshot=" + names[-1].replace("/", "_"))
-    for table, df in wh.tables().items():
-        _write(df.select(*TABLE_COLUMNS[table]), os.path.join(snapshot, table))
+    committed = sorted(set(done) | set(names))
+    load_warehouse_increment(spark, output_dir, names, sorted(done), zone)
     if stop_after == "warehouse":
         raise StopRequested("warehouse")
-    stored = {t: spark.read.parquet(os.path.join(snapshot, t)) for t in TABLE_COLUMNS}
+    stored = {t: spark.read.parquet(os.path.join(output_dir, "warehouse", t))
+              .where(F.col("drop_folder").isin(committed)) for t in TABLE_COLUMNS}
     from dropwise.operators import views
     billing = views.billing_view(stored["booking"], stored["ticket"], stored["product"])
     activity = views.daily_activity(stored["login"], stored["customer"])
@@ -194,5 +188,85 @@ def _run_batch(spark, inputs: Inputs, full: WarehouseState, output_dir: str, zon
     marks = spark.createDataFrame([(r["drop_folder"], r["run_no"], r["run_ts"]) for r in batch],
                                   "drop_folder string, run_no long, run_ts timestamp_ntz")
     _write(marks, os.path.join(output_dir, "run_log"), "drop_folder")
-    wh.release()
     state.release()
+
+
+def _append_partitions(spark, df: DataFrame, table_path: str, staging_path: str) -> DataFrame:
+    """Stage ``df`` and copy it into the drop partitions of ``table_path``.
+
+    The staging copy keeps plans that read the table from overwriting it.
+    """
+    _write(df, staging_path)
+    staged = spark.read.parquet(staging_path)
+    _write(staged, table_path, "drop_folder")
+    return staged
+
+
+def load_warehouse_increment(spark: SparkSession, output_dir: str, batch_drops: list, committed: list,
+                             zone: str = DEFAULT_ZONE) -> None:
+    """Load one batch of drops into the warehouse tables.
+
+    Only the batch's clean rows are read in full; stored tables contribute
+    their keys (anti-joins) and their maximum ids (one number each).  New
+    rows land in the batch's drop partitions, so a retry replaces exactly
+    them and rows of uncommitted drops are never read.
+    """
+    from dropwise.operators import warehouse as wh
+
+    def stored(table):
+        path = os.path.join(output_dir, "warehouse", table)
+        if committed and _exists(spark, path):
+            return spark.read.parquet(path).where(F.col("drop_folder").isin(committed))
+        return None
+
+    def max_id(df):
+        return (df.agg(F.max("id")).first()[0] or 0) if df is not None else 0
+
+    tag = batch_drops[0].replace("/", "_")
+    stage = os.path.join(output_dir, "staging", "warehouse", tag)
+
+    def table(name):
+        return os.path.join(output_dir, "warehouse", name)
+
+    loaded = {spec.feed: spark.read.parquet(os.path.join(output_dir, "clean", spec.feed))
+              .where(F.col("drop_folder").isin(batch_drops)) for spec in FEEDS}
+
+    customer, _ = wh.build_customer(loaded["registrations"])
+    old_customer = stored("customer")
+    if old_customer is not None:
+        customer = customer.join(old_customer.select("id"), "id", "left_anti")
+    _append_partitions(spark, customer.select(*TABLE_COLUMNS["customer"], "drop_folder"), table("customer"),
+                       os.path.join(stage, "customer"))
+
+    _append_partitions(spark, wh.build_login(loaded["logins"]), table("login"), os.path.join(stage, "login"))
+    registration = wh.build_registration(loaded["registrations"], max_id(stored("registration")))
+    _append_partitions(spark, registration, table("registration"), os.path.join(stage, "registration"))
+
+    members = wh.dimension_members(loaded["lottery"], loaded["instant_games"])
+    old_product, old_discount = stored("product"), stored("discount")
+    products = members.where(F.col("kind") == "product")
+    if old_product is not None:
+        products = products.join(old_product.select("name", "type"), ["name", "type"], "left_anti")
+    texts = members.where(F.col("kind") == "discount")
+    if old_discount is not None:
+        texts = texts.join(old_discount.select(F.col("discount").alias("name")), "name", "left_anti")
+    new_product = _append_partitions(spark, wh.build_product(products, max_id(old_product)), table("product"),
+                                     os.path.join(stage, "product"))
+    new_discount = _append_partitions(spark, wh.build_discount(texts, max_id(old_discount)),
+                                      table("discount"), os.path.join(stage, "discount"))
+    all_product = new_product if old_product is None else old_product.unionByName(new_product)
+    all_discount = new_discount if old_discount is None else old_discount.unionByName(new_discount)
+
+    creating, _ = wh.split_ticket_lines(wh.purchase_lines(loaded["lottery"], loaded["instant_games"], zone))
+    old_ticket = stored("ticket")
+    if old_ticket is not None:
+        creating = creating.join(old_ticket.select(F.col("id").alias("key")), "key", "left_anti")
+    staged_lines = _write_and_read(spark, creating, os.path.join(stage, "creating_lines"))
+    ticket = wh.build_ticket(staged_lines, all_product, all_discount)
+    _append_partitions(spark, ticket, table("ticket"), os.path.join(stage, "ticket"))
+    _append_partitions(spark, wh.build_booking(staged_lines), table("booking"), os.path.join(stage, "booking"))
+
+
+def _write_and_read(spark, df: DataFrame, path: str) -> DataFrame:
+    _write(df, path)
+    return spark.read.parquet(path)

@@ -36,6 +36,12 @@ def test_restart_and_rerun(spark):
         a = spark.read.parquet(os.path.join(straight, "clean", feed))
         b = spark.read.parquet(os.path.join(restarted, "clean", feed))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # Loaded in one batch or in several, the warehouse holds the same rows
+    # with the same ids.
+    for table in ("customer", "registration", "product", "discount", "ticket", "booking", "login"):
+        a = spark.read.parquet(os.path.join(straight, "warehouse", table))
+        b = spark.read.parquet(os.path.join(restarted, "warehouse", table))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
     log = spark.read.parquet(os.path.join(restarted, "run_log"))
     assert log.count() == log.select("drop_folder").distinct().count()
 
