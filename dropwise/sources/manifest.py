@@ -107,3 +107,47 @@ SELECT m.drop_folder, row_number() OVER (ORDER BY m.drop_folder)::BIGINT AS run_
 FROM drop_files d JOIN (SELECT DISTINCT drop_folder FROM manifest WHERE accepted) m USING (drop_folder)
 GROUP BY m.drop_folder
 """
+
+
+def scan_drop_folder(spark, root: str, base: str | None = None):
+    """Rows like ``drop_files`` for the files delivered under ``root``.
+
+    file_name is the path relative to ``base`` (default: the parent of
+    ``root``, so names read ``inbound/<date>/<file>``), drop_folder its
+    folder, received_at the modification time, size_bytes the length and
+    header_line the file's first line (null for an empty file).  Only file
+    metadata and the first line of each file are read: the listing comes
+    from the file system (paths, sizes and times reach the driver, not
+    contents; zero-byte files are kept), and the first line is the earliest
+    line of each file's first split.
+    """
+    import datetime as dt
+    import os
+
+    root = root.rstrip("/")
+    prefix = (base or os.path.dirname(root)).rstrip("/") + "/"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        found.append((st.getPath().toUri().toString(), st.getLen(),
+                      dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
+                      .replace(tzinfo=None)))
+    listing = spark.createDataFrame(found, "path string, size_bytes long, received_at timestamp_ntz")
+    lines = (spark.read.option("recursiveFileLookup", "true").text(root)
+             .select("value", F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_pos"))
+             .where(F.col("_start") == 0)
+             .groupBy("path").agg(F.min_by("value", "_pos").alias("header_line")))
+    def relative(df):
+        # Both sources give URIs of the same files, spelled differently.
+        path = F.regexp_replace(F.url_decode(F.col("path")), r"^[a-z]+:/*", "/")
+        return df.withColumn("file_name", F.substring_index(path, prefix, -1)).drop("path")
+
+    joined = relative(listing).join(relative(lines), "file_name", "left")
+    return joined.select("file_name", F.regexp_extract("file_name", r"^(.*)/[^/]*$", 1).alias("drop_folder"),
+                         "received_at", "size_bytes", "header_line")
