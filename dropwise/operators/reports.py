@@ -158,6 +158,11 @@ def unpivot_report(wide: DataFrame, member: str, period: str = "quarter",
         wide.select(member).withColumn(period, F.lit(None).cast("string")).withColumn(value, F.lit(None))
 
 
+def slice_equals(report: DataFrame, member: str, value) -> DataFrame:
+    """Rows of one member (a product type, product, site or month)."""
+    return report.where(F.col(member) == F.lit(value))
+
+
 def slice_range(wide_long: DataFrame, member: str, lo: int, hi: int) -> DataFrame:
     """Rows whose member, read as an integer, lies in [lo, hi)."""
     m = F.col(member).try_cast("int")

@@ -149,3 +149,18 @@ def test_manifest_statuses(spark):
     assert got == [("customerlogins_a.csv", "accepted"), ("customerlogins_b.CSV", "not_csv"),
                    ("customerlogins_c_csv", "bad_header"), ("customerlogins_d.csv", "bad_header"),
                    ("other.csv", "no_feed")]
+
+
+def test_report_slices(spark):
+    from dropwise.operators import reports
+    # Made-up report cells.
+    grid = spark.createDataFrame([("06", "2019-Q2", 3), ("07", "2019-Q3", 5), ("08", "2019-Q3", 2),
+                                  ("10", "2019-Q4", 1), ("09", "2019-Q3", 0)],
+                                 "login_month string, quarter string, total_customers long")
+    months = sorted(r[0] for r in reports.slice_range(grid, "login_month", 7, 10).collect())
+    assert months == ["07", "08", "09"]
+    assert [r[0] for r in reports.first_member(reports.slice_range(grid, "login_month", 7, 10),
+                                               "login_month").collect()] == ["07"]
+    assert reports.slice_equals(grid, "quarter", "2019-Q3").count() == 3
+    assert [r[0] for r in reports.with_month_name(grid.where("login_month = '07'"), "login_month")
+            .select("month_name").collect()] == ["July"]
