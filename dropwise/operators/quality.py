@@ -72,13 +72,20 @@ def check_feed(batch: DataFrame, spec: FeedSpec, history: DataFrame | None = Non
     clean) and ``loaded``.
     """
     early, decided = check_feed_parts(batch, spec, history)
-    return early.unionByName(decided)
+    return decided if early is None else early.unionByName(decided)
 
 
 def check_feed_parts(batch: DataFrame, spec: FeedSpec, history: DataFrame | None = None):
     """:func:`check_feed` as two frames: rows rejected by a row rule, and the
     rest.  The second keeps the shuffle partitioning, so loads that group by
-    the feed's shuffle columns reuse it."""
+    the feed's shuffle columns reuse it.
+
+    Feeds shuffled on all their columns send every row through that one
+    shuffle (a row's own values spread it, so rejected rows cannot pile up
+    on one key) and the first frame is None.  Feeds shuffled on a narrower
+    key split rejected rows off first: a missing key would otherwise send
+    all of them to one task.
+    """
     cols = list(spec.columns)
     row_rules = []
     window_rules = []
@@ -95,13 +102,17 @@ def check_feed_parts(batch: DataFrame, spec: FeedSpec, history: DataFrame | None
     tagged = batch.select("drop_folder", "file_name", "line_no", *cols,
                           first_failure.alias("reject_rule"))
 
-    # Rows rejected by a row rule need no window: drop stored copies of the
-    # same physical line and mark them quarantined.
-    early = (tagged.where(F.col("reject_rule").isNotNull())
-             .dropDuplicates(["file_name", "line_no"])
-             .withColumn("loaded", F.lit(False)))
-
-    survivors = tagged.where(F.col("reject_rule").isNull()).withColumn("_hist", F.lit(False))
+    single_pass = not spec.partition_columns
+    if single_pass:
+        early = None
+        survivors = tagged.withColumn("_hist", F.lit(False))
+    else:
+        # Rows rejected by a row rule need no window: drop stored copies of
+        # the same physical line and mark them quarantined.
+        early = (tagged.where(F.col("reject_rule").isNotNull())
+                 .dropDuplicates(["file_name", "line_no"])
+                 .withColumn("loaded", F.lit(False)))
+        survivors = tagged.where(F.col("reject_rule").isNull()).withColumn("_hist", F.lit(False))
     if history is not None:
         past = history.select(*cols).select(
             F.lit(HISTORY_DROP).alias("drop_folder"), F.lit(None).cast("string").alias("file_name"),

@@ -68,7 +68,7 @@ class WarehouseState:
 
     def checked(self, feed: str) -> DataFrame:
         early, decided = self._parts[feed]
-        return early.unionByName(decided)
+        return decided if early is None else early.unionByName(decided)
 
     @cached_property
     def checked_by_feed(self) -> dict:
