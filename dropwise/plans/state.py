@@ -46,7 +46,11 @@ class WarehouseState:
     # -- intake ---------------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
-        return drop_manifest(self.inputs.drop_files)
+        # One row per delivered file.  Kept after first use: every feed check
+        # joins it, and a materialised manifest also stops the optimizer from
+        # copying the file-name routing expression into a per-row filter on
+        # each feed scan.
+        return drop_manifest(self.inputs.drop_files).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def run_log(self) -> DataFrame:
@@ -92,6 +96,8 @@ class WarehouseState:
         if "_parts" in self.__dict__:
             for _, decided in self._parts.values():
                 decided.unpersist()
+        if "manifest" in self.__dict__:
+            self.manifest.unpersist()
 
     # -- warehouse ------------------------------------------------------
     @cached_property
