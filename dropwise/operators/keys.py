@@ -16,12 +16,26 @@ from pyspark.sql import functions as F
 from dropwise.session import cut_lineage
 
 
-def assign_dense_ids(df: DataFrame, order_cols: list, id_col: str = "id", offset=0) -> DataFrame:
+# Inputs with at most this many rows (checked by counting) are numbered with
+# one ordered window: a single small sort beats sampling and checkpointing.
+SMALL_INPUT_ROWS = 200_000
+
+
+def assign_dense_ids(df: DataFrame, order_cols: list, id_col: str = "id", offset=0,
+                     count_first: bool = False) -> DataFrame:
     """Add ``id_col`` = offset + 1..n in the order of ``order_cols``.
 
     ``order_cols`` should be a total order (ties get an arbitrary but fixed
     order).  ``offset`` may be an int or a one-value Column expression.
+    With ``count_first`` (for inputs that are cheap to count, such as a
+    checkpointed dimension), an input of at most ``SMALL_INPUT_ROWS`` rows is
+    numbered with a single ordered window; larger inputs always take the
+    range-partitioned path.
     """
+    if count_first and df.count() <= SMALL_INPUT_ROWS:
+        base = offset if not isinstance(offset, int) else F.lit(offset)
+        order = Window.orderBy(*order_cols)
+        return df.withColumn(id_col, (base + F.row_number().over(order)).cast("long"))
     ranged = (df.repartitionByRange(*order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())

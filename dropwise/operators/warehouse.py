@@ -111,7 +111,8 @@ def dimension_members(loaded_lottery: DataFrame, loaded_instant: DataFrame) -> D
 def build_product(members: DataFrame, offset=0) -> DataFrame:
     """Product dimension with ids in (first drop, name, type) order."""
     products = members.where(F.col("kind") == "product").select("name", "type", "drop_folder")
-    return assign_dense_ids(products, ["drop_folder", "name", "type"], "id", offset).select(
+    return assign_dense_ids(products, ["drop_folder", "name", "type"], "id", offset,
+                            count_first=True).select(
         "id", "name", "type", "drop_folder")
 
 
@@ -119,7 +120,7 @@ def build_discount(members: DataFrame, offset=0) -> DataFrame:
     """Discount dimension: distinct discount texts with ids in (first drop,
     text) order and the parsed category, value and type."""
     texts = members.where(F.col("kind") == "discount").select(F.col("name").alias("discount"), "drop_folder")
-    numbered = assign_dense_ids(texts, ["drop_folder", "discount"], "id", offset)
+    numbered = assign_dense_ids(texts, ["drop_folder", "discount"], "id", offset, count_first=True)
     category, value, kind = discount_parts(F.col("discount"))
     return numbered.select("id", "discount", category.alias("category"), value.alias("value"),
                            kind.alias("type"), "drop_folder")
