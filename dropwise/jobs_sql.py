@@ -585,3 +585,21 @@ LATE_ARRIVAL_RESTATEMENT_SQL = WAREHOUSE_CTES + """
 SELECT drop_folder, type, quarter, CASE WHEN prev_n > 0 THEN CAST(prev AS DOUBLE) END AS previous_total,
        CAST(cum AS DOUBLE) AS new_total
 FROM run WHERE prev_n = 0 OR (CASE WHEN prev_n > 0 THEN CAST(prev AS DOUBLE) END) IS DISTINCT FROM CAST(cum AS DOUBLE)"""
+
+# Connected components: every customer reachable through shared link keys
+# (a recursive walk with set semantics, so it ends), labelled by the smallest id.
+CUSTOMER_IDENTITY_GROUPS_SQL = WAREHOUSE_CTES.replace("WITH manifest AS (", "WITH RECURSIVE manifest AS (", 1) + """
+, link_keys AS (
+  SELECT id, 'e|' || lower(trim(email)) AS k FROM customer WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+  UNION
+  SELECT id, 'p|' || lower(trim(familyname)) || '|' || lower(trim(givennames)) || '|' ||
+         strftime(dateofbirth, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(dateofbirth) % 1000000 = 0 THEN ''
+         ELSE '.' || rtrim(lpad(CAST(microsecond(dateofbirth) % 1000000 AS VARCHAR), 6, '0'), '0') END AS k
+  FROM customer WHERE familyname IS NOT NULL AND givennames IS NOT NULL AND dateofbirth IS NOT NULL)
+, reach(id, other) AS (
+  SELECT id, id FROM link_keys
+  UNION
+  SELECT r.id, b.id FROM reach r JOIN link_keys a ON a.id = r.other JOIN link_keys b ON b.k = a.k)
+, groups AS (SELECT id, min(other) AS group_id FROM reach GROUP BY id)
+, sized AS (SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups)
+SELECT id AS customer_id, group_id, group_size::BIGINT AS group_size FROM sized WHERE group_size >= 2"""
