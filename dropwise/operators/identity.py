@@ -4,12 +4,9 @@ Two customers are linked when their trimmed, lower-cased e-mails are equal,
 or when trimmed, lower-cased family name, given names and birth date are
 equal and all present.  Groups are connected components of these links.
 
-The graph is bipartite (customer <-> link key), so no pairs are ever
-emitted: each iteration takes, per key, the smallest label of its
-customers (a grouped min with map-side combine, safe for a key shared by a
-third of all rows) and gives each customer the smallest label of its keys.
-Labels only decrease, so the loop ends after at most the component
-diameter; each round is checkpointed to keep the plan short.
+No pairs are emitted within a shared key: each customer is linked to the key's
+smallest customer number, a grouped minimum that is safe for a key shared by a
+third of all rows.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropwise.operators.components import connected_components
 from dropwise.session import cut_lineage
 
 
@@ -27,30 +25,20 @@ def link_keys(customer: DataFrame) -> DataFrame:
     giv = F.lower(F.trim(F.col("givennames")))
     dob = F.col("dateofbirth").cast("string")
     by_email = customer.where(email.isNotNull() & (email != "")).select(
-        F.col("id").alias("customer_id"), F.concat(F.lit("e|"), email).alias("key"))
+        F.col("id").alias("customer_id"), F.array(email).alias("key"))
     by_person = customer.where(fam.isNotNull() & giv.isNotNull() & dob.isNotNull()).select(
-        F.col("id").alias("customer_id"),
-        F.concat_ws("|", F.lit("p"), fam, giv, dob).alias("key"))
+        F.col("id").alias("customer_id"), F.array(fam, giv, dob).alias("key"))
     return by_email.unionByName(by_person).distinct()
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Component label (smallest customer id) for every customer in ``edges``."""
     edges = cut_lineage(edges)
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("kmin"))
-        proposed = edges.join(key_min, "key").groupBy("customer_id").agg(F.min("kmin").alias("cand"))
-        updated = (labels.join(proposed, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.col("cand") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    first = cut_lineage(edges.groupBy("key").agg(F.min("customer_id").alias("first_id")))
+    labels = connected_components(edges.join(first, "key").select("customer_id", "first_id"))
+    return (edges.select("customer_id").distinct()
+            .join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+            .select("customer_id", F.coalesce("component", "customer_id").alias("label")))
 
 
 def customer_identity_groups(customer: DataFrame) -> DataFrame:
