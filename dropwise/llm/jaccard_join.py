@@ -140,32 +140,30 @@ def _heads(pdf: pd.DataFrame) -> pd.DataFrame:
         "left": rest["size"] - rest["position"] - 1})], ignore_index=True)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """The pairs of sets that are similar enough, by comparing whole sets."""
+def _verified(pairs: DataFrame, texts: DataFrame, holders: DataFrame, words: int) -> DataFrame:
+    """The pairs of sets that are similar enough, by comparing whole sets.
+
+    ``holders`` names one document for each set.  A fixed-size filter of them
+    keeps the sets of other documents from being sent.
+    """
     pairs = write_table(pairs.distinct(), "pairs")
-    asked = hash_filter(pairs.select("a").union(pairs.select("b")))
+    asked = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
+    asked = hash_filter(holders.join(asked, "set_id", "left_semi").select(F.xxhash64("doc").alias("doc")))
     shared = texts.sparkSession.sparkContext.broadcast(asked)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sent = set()
         for pdf in batches:
-            ids, found = [], []
-            for _, shingles in _sets(pdf, words):
-                set_id = _set_id(shingles)
-                if set_id not in sent and in_filter(shared.value, np.array([set_id]).view(np.uint64))[0]:
-                    sent.add(set_id)
-                    ids.append(set_id)
-                    found.append(shingles.view(np.int64))
-            yield pd.DataFrame({"set_id": ids, "shingles": found})
+            pdf = pdf[in_filter(shared.value, pdf["hashed"].to_numpy(np.int64).view(np.uint64))]
+            found = [shingles for _, shingles in _sets(pdf, words)]
+            yield pd.DataFrame({"set_id": [_set_id(s) for s in found],
+                                "shingles": pd.Series([s.view(np.int64) for s in found], dtype=object)})
 
-    whole = write_table(texts.mapInPandas(sets, "set_id long, shingles array<long>")
-                        .dropDuplicates(["set_id"]), "sets")
-    first = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b"))
-    second = whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - common
-    return write_table(pairs.join(first, "b").join(second, "a")
-                       .where(100 * common >= MIN_PERCENT * union).select("a", "b"), "links")
+    whole = write_table(texts.withColumn("hashed", F.xxhash64("id"))
+                        .mapInPandas(sets, "set_id long, shingles array<long>"), "sets")
+    common = F.size(F.array_intersect("x", "y"))
+    return write_table(pairs.join(whole.toDF("b", "y"), "b").join(whole.toDF("a", "x"), "a")
+                       .where(100 * common >= MIN_PERCENT * (F.size("x") + F.size("y") - common))
+                       .select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -177,6 +175,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     summaries = write_table(texts.mapInPandas(_summaries(words), "doc long, set_id long, n int, shingle boolean"),
                             "summaries")
     sets = summaries.where("not shingle").drop("shingle")
+    holders = write_table(sets.where("n > 0").groupBy("set_id").agg(F.min("doc").alias("doc")), "holders")
     frequent = (summaries.where("shingle").groupBy("set_id").agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT)
                 .orderBy(F.desc("n"), "set_id").limit(MAX_FREQUENT).select("set_id"))
     frequent = spark.sparkContext.broadcast(hash_filter(frequent))
@@ -186,7 +185,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     packed = texts.mapInPandas(_index(words, owners, frequent), "owner int, entries binary")
     lists = write_table(packed.groupBy("owner").applyInPandas(
         _heads, "a long, b long, shingle long, n int, left int"), "lists")
-    links = _verified(lists.where("shingle is null").select("a", "b"), texts, words)
+    links = _verified(lists.where("shingle is null").select("a", "b"), texts, holders, words)
     groups = write_table(connected_components(links), "groups")
 
     entries = (lists.where("shingle is not null").join(groups, F.col("a") == F.col("node"), "left")
@@ -198,7 +197,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     x, y = open_.alias("x"), open_.alias("y")
     more = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
                   & ((100 + MIN_PERCENT) * (1 + F.least("x.left", "y.left")) >= MIN_PERCENT * (F.col("x.n") + F.col("y.n"))))
-    more = _verified(more.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")), texts, words)
+    more = _verified(more.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")), texts, holders, words)
     groups = write_table(connected_components(links.union(more)), "groups")
 
     # Equal sets are one node; a component is named after its smallest document.

@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NGRAM = 3
@@ -129,16 +129,21 @@ def score(texts: list[str | None], langs: list[str], matrix: np.ndarray) -> tupl
     return [langs[i] if i >= 0 else UNDETERMINED for i in best], probability
 
 
+def predicted_language(spark: SparkSession, model: tuple[list[str], np.ndarray], text: Column) -> Column:
+    """``lang_pred`` and ``score`` of a text column, as a struct."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            langs, scores = score(texts.tolist(), *shared.value)
+            yield pd.DataFrame({"lang_pred": langs, "score": scores})
+
+    predict.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(predict, "lang_pred string, score double")(F.coalesce(text, F.lit("")))
+
+
 def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str = "text",
                       id_col: str = "doc_id") -> DataFrame:
     """One row per document: its id, ``lang_pred`` and ``score``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            langs, scores = score([t if isinstance(t, str) else None for t in pdf["text"]], *shared.value)
-            yield pd.DataFrame({id_col: pdf["id"], "lang_pred": langs, "score": scores})
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(predict, f"`{id_col}` {id_type}, lang_pred string, score double")
+    found = docs.select(F.col(id_col), predicted_language(docs.sparkSession, model, F.col(text_col)).alias("found"))
+    return found.select(id_col, "found.lang_pred", "found.score")

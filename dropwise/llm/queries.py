@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm import exact_dedup, language_id, packing, token_store, url_filter, warc
+from dropwise.llm import (decontaminate, exact_dedup, jaccard_join, language_id, line_dedup, packing, pii,
+                          token_store, url_filter, warc)
 from dropwise.llm.scratch import scratch_path, ship_package
 from dropwise.sources.tables import read_table
 
@@ -29,6 +30,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' texts without the lines that repeat earlier ones."""
+    return line_dedup.dedup_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to a compressed store and read them back."""
     path = scratch_path(spark, "tokens")
@@ -41,6 +47,16 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), ALLOWED_SITES, BLOCKED_SITES)
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents."""
+    return pii.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, with their similarity."""
+    return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in as few training sequences as possible."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path(), END_OF_PIECE,
@@ -62,6 +78,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, path).drop("payload")
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that links of at least 75 % shingle similarity form."""
+    return jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal text."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))

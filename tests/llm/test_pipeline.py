@@ -1,0 +1,24 @@
+import os
+
+import corpus_pipeline
+
+
+def test_stages_keep_columns_and_clean_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    columns, sizes = docs.columns, [docs.count()]
+    for name, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.write_table(stage(spark, docs, folder), name)
+        sizes.append(docs.count())
+        assert name == "packing" or docs.columns == columns
+    assert sizes[1] == sizes[0] and sizes[4] > 0.7 * sizes[0]
+
+
+def test_odd_rows_and_empty_tables(spark, make_docs):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = [(1, None), (2, ""), (3, "12 34"), (None, "words without an id"), (4, "some words"), (4, "some words")]
+    for given, expected in (([], 0), (rows, 4)):
+        docs = make_docs(given).selectExpr("doc_id", "text", "'en' as lang", "source", "n_chars")
+        for name, stage in corpus_pipeline.STAGES:
+            docs = corpus_pipeline.write_table(stage(spark, docs, folder), name)
+        assert docs.count() == max(0, expected - 1)
