@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.llm.scratch import write_table
@@ -63,8 +63,27 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) or 1
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit per shingle or more, set where an odd number of shingles fall, as 64-bit integers."""
+    bits = 1 << max(6, int(len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _differing(x: Column, y: Column) -> Column:
+    """Bits in which parities differ: at most the number of shingles that only one set has."""
+    def folded(own: Column, other: Column) -> Column:
+        half = F.size(own) / 2
+        return F.when(F.size(own) > F.size(other), F.zip_with(
+            F.slice(own, F.lit(1), half.cast("int")), F.slice(own, (half + 1).cast("int"), half.cast("int")),
+            lambda p, q: p.bitwiseXOR(q))).otherwise(own)
+
+    return F.aggregate(F.zip_with(folded(x, y), folded(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                       F.lit(0), lambda total, n: total + n)
+
+
 def _summaries(words: int):
-    """Size and identity of each text's set, and the shingles that recur within the partition."""
+    """Size, identity and parities of each text's set, and the shingles that recur within the partition."""
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             ids, sizes, seen = [], [], []
@@ -72,11 +91,12 @@ def _summaries(words: int):
                 ids.append(_set_id(shingles))
                 sizes.append(len(shingles))
                 seen.append(shingles)
-            yield pd.DataFrame({"doc": pdf["id"].array, "set_id": ids, "n": sizes, "shingle": False})
+            yield pd.DataFrame({"doc": pdf["id"].array, "set_id": ids, "n": sizes, "shingle": False,
+                                "parities": pd.Series([_parities(s) for s in seen], dtype=object)})
             values, counts = np.unique(np.concatenate(seen), return_counts=True)
             again = counts > 1
             yield pd.DataFrame({"doc": pd.array([None] * again.sum(), "Int64"),
-                                "set_id": values[again].view(np.int64), "n": counts[again], "shingle": True})
+                                "set_id": values[again].view(np.int64), "n": counts[again], "shingle": True, "parities": None})
     return summarize
 
 
@@ -141,12 +161,19 @@ def _heads(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, holders: DataFrame, words: int) -> DataFrame:
-    """The pairs of sets that are similar enough, by comparing whole sets.
+    """The pairs of sets that are similar enough.
 
-    ``holders`` names one document for each set.  A fixed-size filter of them
-    keeps the sets of other documents from being sent.
+    ``holders`` has one document and the parities of each set.  Parities rule out
+    most pairs of sets that merely share a passage; only the sets of the others are
+    sent and compared.  A fixed-size filter of their documents picks them.
     """
-    pairs = write_table(pairs.distinct(), "pairs")
+    first, second = (holders.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"),
+                                    F.col("parities").alias(f"parities_{c}")) for c in "ab")
+    differing = _differing(F.col("parities_a"), F.col("parities_b"))
+    pairs = write_table(
+        pairs.distinct().join(first, "a").join(second, "b")
+        .where((100 + MIN_PERCENT) * differing <= (100 - MIN_PERCENT) * (F.col("n_a") + F.col("n_b")))
+        .select("a", "b"), "pairs")
     asked = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
     asked = hash_filter(holders.join(asked, "set_id", "left_semi").select(F.xxhash64("doc").alias("doc")))
     shared = texts.sparkSession.sparkContext.broadcast(asked)
@@ -172,10 +199,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    summaries = write_table(texts.mapInPandas(_summaries(words), "doc long, set_id long, n int, shingle boolean"),
-                            "summaries")
-    sets = summaries.where("not shingle").drop("shingle")
-    holders = write_table(sets.where("n > 0").groupBy("set_id").agg(F.min("doc").alias("doc")), "holders")
+    summaries = write_table(texts.mapInPandas(_summaries(words), "doc long, set_id long, n int, shingle boolean, "
+                                              "parities array<long>"), "summaries")
+    sets = summaries.where("not shingle").select("doc", "set_id", "n")
+    holders = write_table(summaries.where("not shingle and n > 0").select("set_id", "doc", "n", "parities")
+                          .dropDuplicates(["set_id"]), "holders")
     frequent = (summaries.where("shingle").groupBy("set_id").agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT)
                 .orderBy(F.desc("n"), "set_id").limit(MAX_FREQUENT).select("set_id"))
     frequent = spark.sparkContext.broadcast(hash_filter(frequent))
