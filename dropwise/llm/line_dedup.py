@@ -36,9 +36,8 @@ HOT_LINES = 10_000
 BROADCAST_IDS = 1_000_000
 
 
-def segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
+def segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
     """Start (from 1) and length of each segment; later ones take the odd characters."""
-    parts = edits + 1
     short = F.floor(length / parts).cast("int")
     first_long = parts - length % parts
     return [(i * short + F.greatest(i - first_long, F.lit(0)) + 1, short + (i >= first_long).cast("int"))
@@ -49,11 +48,16 @@ def _key(length: Column, number: int, part: Column) -> Column:
     return F.xxhash64(length, F.lit(number), part)
 
 
+def _with_length(line: Column, keys) -> Column:
+    """``keys`` of a line and its length, which is counted once."""
+    return F.flatten(F.transform(F.array(F.struct(line.alias("line"), F.char_length(line).alias("n"))),
+                                 lambda x: keys(x["line"], x["n"])))
+
+
 def index_keys(line: Column, edits: int = MAX_EDITS) -> Column:
     """Keys of a line's own segments."""
-    length = F.char_length(line)
-    return F.array(*[_key(length, i, F.substring(line, start, size))
-                     for i, (start, size) in enumerate(segments(length, edits))])
+    return _with_length(line, lambda line, n: F.array(*[
+        _key(n, i, F.substring(line, start, size)) for i, (start, size) in enumerate(segments(n, edits + 1))]))
 
 
 def probe_keys(line: Column, edits: int = MAX_EDITS) -> Column:
@@ -62,13 +66,25 @@ def probe_keys(line: Column, edits: int = MAX_EDITS) -> Column:
     Before segment ``i`` at most ``i`` edits are of use, else an earlier segment
     matches as well; the same holds for the segments after it.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        length = F.char_length(line) - shorter
-        for i, (start, size) in enumerate(segments(length, edits)):
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                keys.append(_key(length, i, F.substring(line, start + shift, size)))
-    return F.array_distinct(F.array(*keys))
+    def keys(line: Column, n: Column) -> Column:
+        found = []
+        for shorter in range(edits + 1):
+            for i, (start, size) in enumerate(segments(n - shorter, edits + 1)):
+                for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
+                    found.append(_key(n - shorter, i, F.substring(line, start + shift, size)))
+        return F.array(*found)
+
+    return _with_length(line, keys)
+
+
+def shares_pieces(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
+    """Whether ``b`` holds as many of ``a``'s pieces as ``edits`` edits must leave whole.
+
+    A quick test that strings within that many edits always pass.
+    """
+    parts = 4 * (edits + 1)
+    held = [b.contains(F.substring(a, start, size)).cast("int") for start, size in segments(F.char_length(a), parts)]
+    return reduce(lambda x, y: x + y, held) >= parts - edits
 
 
 def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
@@ -85,18 +101,21 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
             rows[e] = rows[e].bitwiseOR(rows[e - 1]).bitwiseOR(F.shiftleft(rows[e - 1], 1)).bitwiseAND(F.lit(band))
         return F.struct(*[row.cast("int").alias(f"e{e}") for e, row in enumerate(rows)])
 
-    def step(state: Column, i: Column) -> Column:
-        equal = reduce(lambda x, y: x + y, [
+    def equal(i: Column) -> Column:
+        """The band's diagonals on which the next characters are equal."""
+        return reduce(lambda x, y: x + y, [
             F.when(F.get(a, i) == F.get(b, i + d), 1 << (edits + d)).otherwise(0) for d in range(-edits, edits + 1)])
+
+    def step(state: Column, same: Column) -> Column:
         before = [state[f"e{e}"] for e in range(edits + 1)]
-        after = [row.bitwiseAND(equal) for row in before]
+        after = [row.bitwiseAND(same) for row in before]
         for e in range(1, edits + 1):
             # Replace a character, or skip it in ``a``.
             after[e] = after[e].bitwiseOR(before[e - 1]).bitwiseOR(F.shiftright(before[e - 1], 1))
         return numbers(after)
 
     steps = F.when(F.size(a) > 0, F.sequence(F.lit(0), F.size(a) - 1)).otherwise(F.array().cast("array<int>"))
-    last = F.aggregate(steps, numbers([F.lit(1 << edits)] + [F.lit(0)] * edits), step)[f"e{edits}"]
+    last = F.aggregate(F.transform(steps, equal), numbers([F.lit(1 << edits)] + [F.lit(0)] * edits), step)[f"e{edits}"]
     longer = F.size(b) - F.size(a)
     return reduce(lambda x, y: x | y, [
         (longer == d) & (last.bitwiseAND(F.lit(1 << (edits + d))) != 0) for d in range(-edits, edits + 1)])
@@ -117,21 +136,17 @@ def _entries(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", keys.alias("k")).select("k.key", "k.indexed", "line_id")
 
 
-def _listed(lines: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """Distinct texts of the lines with these ids, as arrays of characters."""
-    ids = F.broadcast(ids) if n <= BROADCAST_IDS else ids
-    return lines.join(ids, "line_id", "left_semi").select("line_id", "line").distinct().select(
-        "line_id", F.split("line", "").alias("chars"))
-
-
 def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The later lines of those pairs that are within ``MAX_EDITS`` edits."""
     pairs = write_table(pairs.distinct(), "line_pairs")
     ids = write_table(pairs.select("later").union(pairs.select("earlier")).distinct().toDF("line_id"), "line_ids")
-    texts = write_table(_listed(lines, ids, ids.count()), "line_texts")
-    return write_table(
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    texts = write_table(lines.join(ids, "line_id", "left_semi").select("line_id", "line").distinct(), "line_texts")
+    likely = write_table(
         pairs.join(texts.toDF("later", "a"), "later").join(texts.toDF("earlier", "b"), "earlier")
-        .where(within_edits(F.col("a"), F.col("b"))).select("later").distinct(), "near_lines")
+        .where(shares_pieces(F.col("a"), F.col("b")))
+        .select("later", F.split("a", "").alias("a"), F.split("b", "").alias("b")), "likely_pairs")
+    return write_table(likely.where(within_edits(F.col("a"), F.col("b"))).select("later").distinct(), "near_lines")
 
 
 def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
