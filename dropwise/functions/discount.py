@@ -23,10 +23,10 @@ def discount_parts(c) -> tuple[Column, Column, Column]:
     """Return (category, value as decimal(18,4), type) expressions."""
     c = _col(c)
     keys = F.json_object_keys(c)
-    category = F.element_at(F.filter(keys, lambda k: k != F.lit("type")), 1)
+    category = F.try_element_at(F.filter(keys, lambda k: k != F.lit("type")), F.lit(1))
     fields = F.try_variant_get(F.try_parse_json(c), "$", "map<string,variant>")
-    value_v = F.element_at(fields, category)
-    type_v = F.element_at(fields, F.lit("type"))
+    value_v = F.try_element_at(fields, category)
+    type_v = F.try_element_at(fields, F.lit("type"))
     value = F.when(F.schema_of_variant(value_v).rlike(_NUMERIC_VARIANT),
                    F.try_variant_get(value_v, "$", "decimal(18,4)"))
     kind = F.when(F.schema_of_variant(type_v) == "STRING", F.try_variant_get(type_v, "$", "string"))

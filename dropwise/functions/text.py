@@ -94,11 +94,14 @@ def read_integer(c) -> Column:
 
 
 def to_money(c, divisor: int = 1) -> Column:
-    """Read a money value, divide it and round half up to four places."""
+    """Read a money value, divide it and round half up to four places.
+
+    Amounts too large for the column are null, as unreadable ones are.
+    """
     value = read_decimal(c)
     if divisor != 1:
         value = value / F.lit(divisor)
-    return F.round(value, 4).cast("decimal(18,4)")
+    return F.round(value, 4).try_cast("decimal(18,4)")
 
 
 def concat_key(*cols) -> Column:

@@ -13,12 +13,15 @@ its result.  Grouping by area:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.functions.timefmt import month_label, quarter_label
 from dropwise.operators import quality, reports, views, warehouse
 from dropwise.plans.state import WarehouseState
+from dropwise.session import cut_lineage, ensure_checkpoint_dir
 
 
 def _state(spark: SparkSession, data_dir: str) -> WarehouseState:
@@ -114,7 +117,9 @@ def build_booking(spark, data_dir) -> DataFrame:
 
 
 def billing_view(spark, data_dir) -> DataFrame:
-    return _state(spark, data_dir).billing_view.select(*views.BILLING_COLUMNS)
+    st = _state(spark, data_dir)
+    products = st.product.select(F.col("id").alias("product_id"), "name", "type")
+    return st.billing_view.join(products, ["name", "type"]).select(*views.BILLING_COLUMNS)
 
 
 def activity_view(spark, data_dir) -> DataFrame:
@@ -168,7 +173,7 @@ def global_lag_diff(spark, data_dir) -> DataFrame:
 
 
 def new_customers(spark, data_dir) -> DataFrame:
-    return reports.new_customers(_state(spark, data_dir).registration)
+    return reports.new_customers(_state(spark, data_dir).registered)
 
 
 def report_unpivot(spark, data_dir) -> DataFrame:
@@ -260,7 +265,7 @@ def unknown_customer_activity(spark, data_dir) -> DataFrame:
 def site_funnel_by_quarter(spark, data_dir) -> DataFrame:
     from dropwise.operators import analytics
     st = _state(spark, data_dir)
-    return analytics.site_funnel_by_quarter(st.registration, st.daily_activity, st.checkout_view,
+    return analytics.site_funnel_by_quarter(st.registered, st.daily_activity, st.checkout_view,
                                             st.billing_view)
 
 
@@ -278,7 +283,7 @@ def customer_360(spark, data_dir) -> DataFrame:
 def registration_cohort_retention(spark, data_dir) -> DataFrame:
     from dropwise.operators import analytics
     st = _state(spark, data_dir)
-    return analytics.registration_cohort_retention(st.customer, st.registration, st.daily_activity)
+    return analytics.registration_cohort_retention(st.customer, st.registered, st.daily_activity)
 
 
 def late_row_profile(spark, data_dir) -> DataFrame:
@@ -293,27 +298,19 @@ def late_arrival_restatement(spark, data_dir) -> DataFrame:
     """Billing-by-type cells that each drop changed (late rows restate quarters)."""
     from dropwise.operators import analytics
     st = _state(spark, data_dir)
-    b = st.booking.select("ticket_id", "timestamp", "drop_folder")
-    t = st.ticket.select(F.col("id").alias("ticket_id"), "product_id", "price", "fee")
-    p = st.product.select(F.col("id").alias("product_id"), "type")
-    rows = (b.join(t, "ticket_id").join(warehouse_broadcast(p), "product_id")
-            .select("type", "drop_folder",
-                    F.date_format("timestamp", "yyyy").alias("booking_year"),
-                    F.quarter("timestamp").alias("booking_quarter"),
-                    (F.col("price") + F.col("fee")).alias("total_price")))
-    return analytics.late_arrival_restatement(rows)
-
-
-def warehouse_broadcast(dim: DataFrame) -> DataFrame:
-    """Broadcast a dimension when its checked row count allows it."""
-    return F.broadcast(dim) if dim.count() <= warehouse.BROADCAST_ROW_LIMIT else dim
+    return analytics.late_arrival_restatement(st.created_lines.where(F.col("name").isNotNull()).select(
+        "type", "drop_folder", F.date_format("timestamp", "yyyy").alias("booking_year"),
+        F.quarter("timestamp").alias("booking_quarter"), (F.col("price") + F.col("fee")).alias("total_price")))
 
 
 # -- sketches, identity ---------------------------------------------------
 
 def approx_active_customers(spark, data_dir) -> DataFrame:
     from dropwise.operators import sketches
-    return sketches.approx_active_customers(_state(spark, data_dir).activity_view)
+    active = _state(spark, data_dir).daily_activity
+    # Counted twice where few customers are active, so computed once.
+    return sketches.approx_active_customers(cut_lineage(
+        active.select("website", "login_year", "login_quarter", "customer_id").distinct()))
 
 
 def approx_spend_quantiles(spark, data_dir) -> DataFrame:
@@ -356,32 +353,34 @@ def orphan_check(spark, data_dir) -> DataFrame:
     return integrity.orphan_check(_public_tables(_state(spark, data_dir)))
 
 
-def delete_cascade(spark, data_dir) -> DataFrame:
+def _changed_master(spark, data_dir, change: str, snapshot_dir: str | None) -> DataFrame:
+    """Apply one kind of master-data change, store the changed tables and report what changed.
+
+    The snapshot goes to ``snapshot_dir``, by default a new folder beside the checkpoints.
+    """
     from dropwise.operators import integrity
     st = _state(spark, data_dir)
-    report, _ = integrity.delete_cascade(_public_tables(st), st.inputs.master_changes)
+    tables = _public_tables(st)
+    report, new = getattr(integrity, change)(tables, st.inputs.master_changes)
+    folder = snapshot_dir or f"{ensure_checkpoint_dir(spark)}/{change}-{uuid.uuid4().hex}"
+    integrity.write_snapshot({name: df for name, df in new.items() if df is not tables[name]}, folder)
     return report
 
 
-def delete_set_null(spark, data_dir) -> DataFrame:
-    from dropwise.operators import integrity
-    st = _state(spark, data_dir)
-    report, _ = integrity.delete_set_null(_public_tables(st), st.inputs.master_changes)
-    return report
+def delete_cascade(spark, data_dir, snapshot_dir: str | None = None) -> DataFrame:
+    return _changed_master(spark, data_dir, "delete_cascade", snapshot_dir)
 
 
-def update_cascade(spark, data_dir) -> DataFrame:
-    from dropwise.operators import integrity
-    st = _state(spark, data_dir)
-    report, _ = integrity.update_cascade(_public_tables(st), st.inputs.master_changes)
-    return report
+def delete_set_null(spark, data_dir, snapshot_dir: str | None = None) -> DataFrame:
+    return _changed_master(spark, data_dir, "delete_set_null", snapshot_dir)
 
 
-def apply_master_changes(spark, data_dir) -> DataFrame:
-    from dropwise.operators import integrity
-    st = _state(spark, data_dir)
-    summary, _ = integrity.apply_master_changes(_public_tables(st), st.inputs.master_changes)
-    return summary
+def update_cascade(spark, data_dir, snapshot_dir: str | None = None) -> DataFrame:
+    return _changed_master(spark, data_dir, "update_cascade", snapshot_dir)
+
+
+def apply_master_changes(spark, data_dir, snapshot_dir: str | None = None) -> DataFrame:
+    return _changed_master(spark, data_dir, "apply_master_changes", snapshot_dir)
 
 
 def restamp_on_update(spark, data_dir) -> DataFrame:
@@ -449,12 +448,7 @@ def report_csv_roundtrip(spark, data_dir) -> DataFrame:
 
 def _checkout_with_type(st) -> DataFrame:
     """Checkout rows with the product type of each line."""
-    t = st.ticket.select(F.col("id").alias("ticket_id"), "product_id", "price", "fee")
-    p = warehouse_broadcast(st.product.select(F.col("id").alias("product_id"), "type"))
-    rows = (st.booking.join(t, "ticket_id").join(p, "product_id")
-            .join(st.customer.select(F.col("id").alias("customer_id")), "customer_id", "left_semi"))
-    return rows.select("customer_id", "order_id", F.col("timestamp").alias("booking_datetime"),
-                       (F.col("price") + F.col("fee")).alias("total_price"), "type")
+    return st.checkout_view.select("customer_id", "order_id", "booking_datetime", "total_price", "type")
 
 
 def churn_risk_model(spark, data_dir) -> DataFrame:
@@ -462,7 +456,7 @@ def churn_risk_model(spark, data_dir) -> DataFrame:
     from dropwise.operators import models
     st = _state(spark, data_dir)
     typed = _checkout_with_type(st)
-    feats = models.customer_quarters(st.checkout_view, st.activity_view, st.registration,
+    feats = models.customer_quarters(st.checkout_view, st.activity_view, st.registered,
                                      models.lottery_share(typed))
     return models.churn_risk_model(feats)
 

@@ -512,7 +512,8 @@ SELECT customer_id, recency_days, frequency, monetary,
 FROM base"""
 
 DELETE_SET_NULL_SQL = WAREHOUSE_CTES + """
-, dc AS (SELECT DISTINCT old_key FROM master_changes WHERE action = 'delete' AND entity = 'customer')
+, dc AS (SELECT DISTINCT old_key FROM master_changes WHERE action = 'delete' AND entity = 'customer'
+         AND old_key IN (SELECT id FROM customer))
 , dd AS (SELECT id FROM discount WHERE discount IN (SELECT old_key FROM master_changes WHERE action = 'delete' AND entity = 'discount'))
 SELECT 'login' AS table_name, 'id' AS column_name, id AS old_value, count(*)::BIGINT AS rows FROM login
   WHERE id IN (SELECT old_key FROM dc) GROUP BY id
@@ -526,7 +527,8 @@ DELETE_CASCADE_SQL = WAREHOUSE_CTES + """
          WHERE action = 'delete' AND entity = 'product') m ON p.name = m.old_key AND p.type = m.product_type)
 , gt AS (SELECT id FROM ticket WHERE product_id IN (SELECT id FROM gp))
 , gb AS (SELECT * FROM booking WHERE ticket_id IN (SELECT id FROM gt)
-         OR customer_id IN (SELECT old_key FROM master_changes WHERE action = 'delete' AND entity = 'customer'))
+         OR customer_id IN (SELECT old_key FROM master_changes WHERE action = 'delete' AND entity = 'customer'
+                            AND old_key IN (SELECT id FROM customer)))
 SELECT 'product' AS table_name, CAST(id AS VARCHAR) AS key, 1::BIGINT AS rows FROM gp
 UNION ALL SELECT 'ticket', id, count(*)::BIGINT FROM gt GROUP BY id
 UNION ALL SELECT 'booking', ticket_id, count(*)::BIGINT FROM gb GROUP BY ticket_id"""

@@ -61,8 +61,8 @@ def customer_quarters(checkout: DataFrame, activity: DataFrame, registration: Da
             .withColumn("next_qi", F.lead("qi").over(w))
             .withColumn("q_end", _quarter_end(F.col("qi")))
             .withColumn("days_since_last_booking", F.datediff("q_end", F.to_date("last_booking")).cast("double"))
-            .withColumn("tenure_days", F.coalesce(F.datediff("q_end", F.to_date("registered")), F.lit(0))
-                        .cast("double")))
+            .withColumn("tenure_days", F.greatest(F.coalesce(F.datediff("q_end", F.to_date("registered")), F.lit(0)),
+                                                  F.lit(0)).cast("double")))
     if billing_types is not None:
         rows = rows.join(billing_types, ["customer_id", "qi"], "left")
     return rows.withColumn("lottery_share", F.coalesce(F.col("lottery_share"), F.lit(0.0))) \
@@ -73,8 +73,8 @@ def lottery_share(checkout_with_type: DataFrame) -> DataFrame:
     """Share of a customer's quarterly spend on lottery games."""
     return (checkout_with_type.where(F.col("booking_datetime").isNotNull())
             .groupBy("customer_id", _quarter_index("booking_datetime").alias("qi"))
-            .agg((F.sum(F.when(F.col("type") == "lottery_game", F.col("total_price")).otherwise(0))
-                  / F.sum("total_price")).cast("double").alias("lottery_share")))
+            .agg(F.try_divide(F.sum(F.when(F.col("type") == "lottery_game", F.col("total_price")).otherwise(0)),
+                              F.sum("total_price")).cast("double").alias("lottery_share")))
 
 
 def churn_risk_model(features: DataFrame, train_from: str = "2018-Q1", train_to: str = "2019-Q2",
@@ -105,8 +105,8 @@ def customer_segments(checkout_with_type: DataFrame, k: int = 4, seed: int = 42,
                          F.count_distinct("order_id").alias("frequency"),
                          F.datediff(F.lit(as_of).cast("date"), F.to_date(F.max("booking_datetime")))
                          .alias("recency_days"),
-                         F.coalesce(F.sum(F.when(F.col("type") == "lottery_game", F.col("total_price")))
-                                    / F.sum("total_price"), F.lit(0)).cast("double").alias("lottery_share")))
+                         F.coalesce(F.try_divide(F.sum(F.when(F.col("type") == "lottery_game", F.col("total_price"))),
+                                                 F.sum("total_price")), F.lit(0)).cast("double").alias("lottery_share")))
     prepared = (per_customer
                 .withColumn("_spend", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))))
                 .withColumn("_freq", F.log1p(F.col("frequency").cast("double")))

@@ -136,12 +136,15 @@ def wide_report(long_df: DataFrame, member: str, period: str, value: str) -> Dat
 
 
 def write_report_csv(long_df: DataFrame, member: str, period: str, value: str, folder: str,
-                     name: str) -> str:
-    """Write the wide report as ``<folder>/<name>.csv`` (a folder with one
-    part file; reports have one row per member, a few thousand rows)."""
+                     name: str, one_file: bool = True) -> str:
+    """Write the wide report as the folder ``<folder>/<name>.csv``.
+
+    Reports with a row per customer are written by many tasks; the others have
+    few members and go into one file.
+    """
     path = os.path.join(folder, f"{name}.csv")
     wide = wide_report(long_df, member, period, value)
-    wide.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (wide.coalesce(1) if one_file else wide).write.mode("overwrite").option("header", True).csv(path)
     return path
 
 

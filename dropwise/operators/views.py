@@ -40,6 +40,16 @@ def billing_view(booking: DataFrame, ticket: DataFrame, product: DataFrame) -> D
         (F.col("price") + F.col("fee")).alias("total_price"), "currency")
 
 
+def billing_lines(lines: DataFrame) -> DataFrame:
+    """``billing_view`` without product ids, from purchase lines that created their ticket.
+
+    Such a line is both the ticket and its booking, so nothing is joined.
+    """
+    named = lines.where(F.col("name").isNotNull()).withColumnRenamed("timestamp", "booking_datetime")
+    return named.select("name", "type", "website", "booking_datetime", *_calendar("booking_datetime", "booking"),
+                        (F.col("price") + F.col("fee")).alias("total_price"), "currency")
+
+
 BILLING_COLUMNS = ("product_id", "name", "type", "website", "booking_datetime", "booking_year",
                    "booking_month", "booking_day", "booking_quarter", "total_price", "currency")
 
@@ -69,6 +79,14 @@ def checkout_view(booking: DataFrame, ticket: DataFrame, customer: DataFrame) ->
         (F.col("price") + F.col("fee")).alias("total_price"), "currency", "website")
 
 
+def checkout_lines(lines: DataFrame, customer: DataFrame) -> DataFrame:
+    """``checkout_view`` with product types, from purchase lines that created their ticket."""
+    known = lines.join(customer.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    return known.withColumnRenamed("timestamp", "booking_datetime").select(
+        "customer_id", "order_id", "booking_datetime", *_calendar("booking_datetime", "booking"),
+        (F.col("price") + F.col("fee")).alias("total_price"), "currency", "website", "type")
+
+
 CHECKOUT_COLUMNS = ("customer_id", "order_id", "booking_datetime", "booking_year", "booking_month",
                     "booking_day", "booking_quarter", "total_price", "currency", "website")
 

@@ -12,8 +12,7 @@ drop-by-drop loading:
 * a ticket is created by the first drop in which exactly one row carries its
   key; other rows with that key are set aside together with their bookings.
 
-Dimensions are small and are broadcast only after their row count is
-checked (:func:`join_dimension`); facts stay partitioned on their keys.
+Whether a dimension is broadcast is left to Spark, which knows its bytes.
 """
 
 from __future__ import annotations
@@ -27,18 +26,10 @@ from dropwise.functions.timefmt import DEFAULT_ZONE, epoch_to_local, parse_times
 from dropwise.operators.keys import assign_dense_ids
 from dropwise.session import cut_lineage
 
-# Largest dimension that is broadcast to every task; beyond it a shuffle
-# join is used.  Product and discount tables stay far below it.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a dimension, broadcasting it only when its row count is checked
-    to be below ``row_limit``."""
-    n = dim.count()
-    side = F.broadcast(dim) if n <= row_limit else dim
-    return fact.join(side, on, how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a dimension; Spark broadcasts it if its bytes are few enough."""
+    return fact.join(dim, on, how)
 
 
 CUSTOMER_COLUMNS = ("id", "email", "dateofbirth", "familyname", "givennames", "addressline",
@@ -78,13 +69,16 @@ def build_login(loaded_logins: DataFrame) -> DataFrame:
         "drop_folder")
 
 
-def build_registration(loaded_registrations: DataFrame, offset=0) -> DataFrame:
-    """Registration facts with ids in (drop, customer number) order."""
-    rows = loaded_registrations.select(
+def registration_rows(loaded_registrations: DataFrame) -> DataFrame:
+    return loaded_registrations.select(
         "drop_folder", "customernumber",
         F.col("site").alias("website"),
         parse_timestamp("timestamp").alias("dateofregistration"))
-    numbered = assign_dense_ids(rows, ["drop_folder", "customernumber"], "id", offset)
+
+
+def build_registration(loaded_registrations: DataFrame, offset=0) -> DataFrame:
+    """Registration facts with ids in (drop, customer number) order."""
+    numbered = assign_dense_ids(registration_rows(loaded_registrations), ["drop_folder", "customernumber"], "id", offset)
     return numbered.select("id", "website", "dateofregistration",
                            F.col("customernumber").alias("customer_id"), "drop_folder")
 
@@ -111,8 +105,7 @@ def dimension_members(loaded_lottery: DataFrame, loaded_instant: DataFrame) -> D
 def build_product(members: DataFrame, offset=0) -> DataFrame:
     """Product dimension with ids in (first drop, name, type) order."""
     products = members.where(F.col("kind") == "product").select("name", "type", "drop_folder")
-    return assign_dense_ids(products, ["drop_folder", "name", "type"], "id", offset,
-                            count_first=True).select(
+    return assign_dense_ids(products, ["drop_folder", "name", "type"], "id", offset).select(
         "id", "name", "type", "drop_folder")
 
 
@@ -120,7 +113,7 @@ def build_discount(members: DataFrame, offset=0) -> DataFrame:
     """Discount dimension: distinct discount texts with ids in (first drop,
     text) order and the parsed category, value and type."""
     texts = members.where(F.col("kind") == "discount").select(F.col("name").alias("discount"), "drop_folder")
-    numbered = assign_dense_ids(texts, ["drop_folder", "discount"], "id", offset, count_first=True)
+    numbered = assign_dense_ids(texts, ["drop_folder", "discount"], "id", offset)
     category, value, kind = discount_parts(F.col("discount"))
     return numbered.select("id", "discount", category.alias("category"), value.alias("value"),
                            kind.alias("type"), "drop_folder")
@@ -163,8 +156,7 @@ def split_ticket_lines(lines: DataFrame):
     """Decide which purchase line creates each ticket.
 
     Returns (creating_lines, set_aside).  ``creating_lines`` is partitioned
-    on the ticket key, which both the ticket and the booking table inherit,
-    so joining them later needs no shuffle.
+    on the ticket key.
     """
     keyed = lines.where(F.col("key").isNotNull()).repartition("key")
     per_drop = F.count("*").over(Window.partitionBy("key", "drop_folder"))

@@ -106,6 +106,12 @@ def long_reports(billing: DataFrame, activity: DataFrame, checkout: DataFrame) -
     return out
 
 
+def _files_by_drop(state: WarehouseState) -> DataFrame:
+    """A hash of the names of each drop's accepted files."""
+    return (state.manifest.where("accepted").groupBy("drop_folder")
+            .agg(F.bit_xor(F.xxhash64("file_name")).alias("files")))
+
+
 def run_pipeline(spark: SparkSession, data_dir: str, output_dir: str, zone: str = DEFAULT_ZONE,
                  drops_per_run: int | None = None, stop_after: str | None = None,
                  write_csv: bool = True) -> DataFrame:
@@ -119,7 +125,12 @@ def run_pipeline(spark: SparkSession, data_dir: str, output_dir: str, zone: str
     log_path = os.path.join(output_dir, "run_log")
     done: set = set()
     if _exists(spark, log_path):
-        done = {r[0] for r in spark.read.parquet(log_path).select("drop_folder").distinct().collect()}
+        # A drop that received files after it was processed is processed again,
+        # and so are the drops after it, whose checks depend on its rows.
+        known = {r["drop_folder"]: r["files"] for r in spark.read.parquet(log_path).collect()}
+        changed = [r["drop_folder"] for r in _files_by_drop(full).collect()
+                   if r["drop_folder"] in known and known[r["drop_folder"]] != r["files"]]
+        done = {drop for drop in known if not changed or drop < min(changed)}
     # One row per weekly drop: a short list on the driver.
     markers = full.run_log.orderBy("drop_folder").collect()
     pending = [r for r in markers if r["drop_folder"] not in done]
@@ -150,14 +161,15 @@ def _run_batch(spark, inputs: Inputs, full: WarehouseState, output_dir: str, zon
     step_inputs = Inputs(drop_files=inputs.drop_files, feeds=in_batch)
     state = WarehouseState(step_inputs, zone, history)
     staging = os.path.join(output_dir, "staging", names[0].replace("/", "_"))
+    stamps = state.run_log.select("drop_folder", F.col("run_ts").alias("audittime"))
     for spec in FEEDS:
-        checked = state.checked(spec.feed)
+        checked = _write_and_read(spark, state.checked(spec.feed), os.path.join(staging, "checked", spec.feed))
         _write(checked.where(F.col("reject_rule").isNotNull()).select(
             "drop_folder", "file_name", "line_no", *spec.columns, "reject_rule"),
             os.path.join(output_dir, "quarantine", spec.feed), "drop_folder")
         # The check reads the clean store as history, so the batch is staged
         # first and then copied in: no plan overwrites a table it reads.
-        _write(state.loaded_stamped(spec.feed).select(
+        _write(checked.where("loaded").join(stamps, "drop_folder", "left").select(
             "drop_folder", "file_name", "line_no", *spec.columns, "audittime"),
             os.path.join(staging, spec.feed))
         _write(spark.read.parquet(os.path.join(staging, spec.feed)),
@@ -179,16 +191,16 @@ def _run_batch(spark, inputs: Inputs, full: WarehouseState, output_dir: str, zon
     if write_csv:
         folder = os.path.join(output_dir, "reports")
         stored_long = spark.read.parquet(os.path.join(output_dir, "reports_long"))
-        for name, _, _ in REPORTS:
+        for name, _, dim in REPORTS:
             rep = stored_long.where(F.col("report") == name)
-            reports.write_report_csv(rep.select("member", "period", F.coalesce("value", F.lit(0.0)).alias("value")),
-                                     "member", "period", "value", folder, name)
+            reports.write_report_csv(
+                rep.select(F.col("member").alias(dim), "period", F.coalesce("value", F.lit(0.0)).alias("value")),
+                dim, "period", "value", folder, name, one_file=dim != "customer_id")
     if stop_after == "reports":
         raise StopRequested("reports")
     marks = spark.createDataFrame([(r["drop_folder"], r["run_no"], r["run_ts"]) for r in batch],
                                   "drop_folder string, run_no long, run_ts timestamp_ntz")
-    _write(marks, os.path.join(output_dir, "run_log"), "drop_folder")
-    state.release()
+    _write(marks.join(_files_by_drop(full), "drop_folder"), os.path.join(output_dir, "run_log"), "drop_folder")
 
 
 def _append_partitions(spark, df: DataFrame, table_path: str, staging_path: str) -> DataFrame:

@@ -11,21 +11,17 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.functions.timefmt import DEFAULT_ZONE
 from dropwise.operators import quality, views, warehouse
+from dropwise.session import cut_lineage
 from dropwise.sources.feeds import FEEDS_BY_NAME
 from dropwise.sources.manifest import drop_manifest, run_log
 from dropwise.sources.tables import Inputs, load_inputs
 
 
-# Feeds whose checked rows feed more than one load.
-REUSED_FEEDS = ("registrations", "instant_games", "lottery")
-
-
 class WarehouseState:
     def __init__(self, inputs: Inputs, zone: str = DEFAULT_ZONE, history: dict | None = None,
                  loaded_rows: dict | None = None):
@@ -46,11 +42,10 @@ class WarehouseState:
     # -- intake ---------------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
-        # One row per delivered file.  Kept after first use: every feed check
-        # joins it, and a materialised manifest also stops the optimizer from
-        # copying the file-name routing expression into a per-row filter on
-        # each feed scan.
-        return drop_manifest(self.inputs.drop_files).persist(StorageLevel.MEMORY_AND_DISK)
+        # One row per delivered file, joined by every feed check.  Storing it
+        # keeps the optimizer from copying the file-name routing expression
+        # into a per-row filter on each feed scan.
+        return cut_lineage(drop_manifest(self.inputs.drop_files))
 
     @cached_property
     def run_log(self) -> DataFrame:
@@ -62,12 +57,7 @@ class WarehouseState:
         out = {}
         for feed, spec in FEEDS_BY_NAME.items():
             batch = quality.feed_batches(self.inputs.feeds[feed], self.manifest, spec)
-            early, decided = quality.check_feed_parts(batch, spec, self.history.get(feed))
-            if feed in REUSED_FEEDS:
-                # Several loads read these rows; keep them after the first
-                # use (spilling to disk, recomputed from lineage if lost).
-                decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
-            out[feed] = (early, decided)
+            out[feed] = quality.check_feed_parts(batch, spec, self.history.get(feed))
         return out
 
     def checked(self, feed: str) -> DataFrame:
@@ -91,14 +81,6 @@ class WarehouseState:
         # One row per drop: bounded by the number of weekly drops.
         return self.loaded(feed).join(F.broadcast(stamps), "drop_folder", "left")
 
-    def release(self) -> None:
-        """Drop the kept copies of checked rows."""
-        if "_parts" in self.__dict__:
-            for _, decided in self._parts.values():
-                decided.unpersist()
-        if "manifest" in self.__dict__:
-            self.manifest.unpersist()
-
     # -- warehouse ------------------------------------------------------
     @cached_property
     def _customer(self):
@@ -116,6 +98,12 @@ class WarehouseState:
     def login(self) -> DataFrame:
         return warehouse.build_login(self.loaded("logins"))
 
+    @cached_property
+    def registered(self) -> DataFrame:
+        """Registrations without their ids, which need an order of all rows."""
+        return warehouse.registration_rows(self.loaded("registrations")).withColumnRenamed(
+            "customernumber", "customer_id")
+
     @cached_property
     def registration(self) -> DataFrame:
         return warehouse.build_registration(self.loaded("registrations"))
@@ -140,6 +128,11 @@ class WarehouseState:
     def _tickets(self):
         return warehouse.split_ticket_lines(self.purchase_lines)
 
+    @property
+    def created_lines(self) -> DataFrame:
+        """Purchase lines that created their ticket, each with its booking."""
+        return self._tickets[0]
+
     @property
     def ticket_set_aside(self) -> DataFrame:
         return self._tickets[1]
@@ -160,7 +153,8 @@ class WarehouseState:
     # -- views ----------------------------------------------------------
     @cached_property
     def billing_view(self) -> DataFrame:
-        return views.billing_view(self.booking, self.ticket, self.product)
+        """Billing rows without product ids, which only few readers look up."""
+        return views.billing_lines(self.created_lines)
 
     @cached_property
     def activity_view(self) -> DataFrame:
@@ -172,4 +166,4 @@ class WarehouseState:
 
     @cached_property
     def checkout_view(self) -> DataFrame:
-        return views.checkout_view(self.booking, self.ticket, self.customer)
+        return views.checkout_lines(self.created_lines, self.customer)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dropwise.sources.feeds import FEEDS
@@ -46,8 +47,12 @@ def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Read the delivered tables of ``data_dir``; optional tables may be absent."""
 
     def optional(name):
-        path = table_path(data_dir, name)
-        return spark.read.parquet(path) if os.path.exists(path) else None
+        try:
+            return read_table(spark, data_dir, name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     feeds = {}
     for spec in FEEDS:

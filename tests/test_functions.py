@@ -103,3 +103,13 @@ def test_discount_parts(spark):
     got = df.select(c, v.cast("double"), t).collect()
     for (_, *want), row in zip(rows, got):
         assert list(row) == want
+
+
+def test_odd_values_give_nulls_instead_of_errors(spark):
+    from dropwise.functions.discount import discount_parts
+    from dropwise.functions.text import to_money
+
+    rows = spark.createDataFrame([("{}", "999999999999999999"), ('{"type":"local"}', "5")], "discount string, amount string")
+    category, value, kind = discount_parts("discount")
+    got = rows.select(category, value, kind, to_money("amount")).collect()
+    assert [tuple(r) for r in got] == [(None, None, None, None), (None, None, "local", 5)]

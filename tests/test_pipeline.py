@@ -56,4 +56,4 @@ def test_reports_equal_direct_jobs(spark):
     assert got == want
     csv = os.path.join(out, "reports", "billing_by_type.csv")
     wide = spark.read.option("header", True).csv(csv)
-    assert wide.columns[0] == "member" and wide.count() == len({k[0] for k in want})
+    assert wide.columns[0] == "type" and wide.count() == len({k[0] for k in want})
