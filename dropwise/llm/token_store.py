@@ -39,7 +39,9 @@ SCHEMA = ("shard int, segment int, first_token long, doc_ids array<long>, n_toke
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols in ids, ascending, and frequencies that add up to ``1 << TABLE_BITS``."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     room = (1 << TABLE_BITS) - len(symbols)
     frequencies = 1 + counts.astype(np.int64) * room // counts.sum()
     frequencies[counts.argmax()] += (1 << TABLE_BITS) - frequencies.sum()
@@ -51,7 +53,9 @@ def encode_block(ids: np.ndarray, symbols: np.ndarray, frequencies: np.ndarray)
     lanes = int(np.clip(len(ids) // CHECKPOINT_STEPS, 1, MAX_LANES))
     freq = frequencies.astype(np.uint64)
     low = np.cumsum(freq) - freq
-    at = np.searchsorted(symbols, ids)
+    at = np.zeros(int(symbols[-1]) + 1, np.int32)
+    at[symbols] = np.arange(len(symbols))
+    at = at[ids]
     freq, low = freq[at], low[at]
     # A state at or above this limit would overflow; its lower half goes out first.
     limit = freq << np.uint64(63 - TABLE_BITS)
@@ -137,9 +141,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
         number = first = size = 0
         doc_ids, pieces = [], []
         for pdf in batches:
-            for doc_id, text in zip(pdf["id"].astype("Int64"), pdf["text"]):
+            for doc_id, ids in zip(pdf["id"].astype("Int64"), encoder.encode(pdf["text"].tolist())):
                 doc_ids.append(None if doc_id is pd.NA else int(doc_id))
-                pieces.append(encoder.encode([text])[0] + end)
+                pieces.append(ids + end)
                 size += len(pieces[-1]) // ID_BYTES
                 if size >= SEGMENT_TOKENS:
                     yield pd.DataFrame([_segment(shard, number, first, doc_ids, pieces)])

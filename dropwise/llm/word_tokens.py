@@ -11,16 +11,30 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
+import numpy as np
+
 PROBES = ("Several plain words, then 12 numbers.", "it's  a\n\ntest\n of gaps", "Été İ ΣΣ é")
 # Cached words before the cache starts anew; about 100 MB.
 MAX_WORDS = 500_000
 ID_BYTES = 4
 
 
+# Texts whose new words are encoded together, and words in one call.
+TEXTS = 256
+WORDS = 500
+# What the last token of a word ends with in such vocabularies.
+WORD_END = "</w>"
+
+
 def _words(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+def _tokens_that_end(word: str) -> int:
+    """How many tokens of a plain word end one: 1, or 2 with a full stop or comma; else 0."""
+    return 1 if word.isalpha() else 2 if word[-1:] in (".", ",") and word[:-1].isalpha() else 0
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
@@ -30,30 +44,42 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._cache: dict[str, bytes] = {}
         self._by_word = all(self._encode([p])[0] == b"".join(self._encode(_words(p))) for p in PROBES)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Cache new words.  Plain ones are encoded as one text, which is cut at the ends of words."""
+        plain = [(w, n) for w in words if (n := _tokens_that_end(w))]
+        rest = [w for w in words if not _tokens_that_end(w)]
+        for a in range(0, len(plain), WORDS):
+            own, counts = zip(*plain[a:a + WORDS])
+            ids = self._encode([" ".join(own)])[0]
+            ends = np.flatnonzero(self._ends[np.frombuffer(ids, "<u4")]) + 1
+            if len(ends) != sum(counts):
+                rest += own
+                continue
+            cuts = [0, *(ends[np.cumsum(counts) - 1] * ID_BYTES).tolist()]
+            self._cache.update((w, ids[x:y]) for w, x, y in zip(own, cuts, cuts[1:]))
+        self._cache.update(zip(rest, self._encode(rest)))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
         if not self._by_word:
             return self._encode([t or "" for t in texts])
-        cache, out = self._cache, []
-        for text in texts:
-            words = _words(text or "")
-            try:
-                out.append(b"".join([cache[w] for w in words]))
-            except KeyError:
-                if len(cache) > MAX_WORDS:
-                    cache.clear()
-                new = [w for w in set(words) if w not in cache]
-                cache.update(zip(new, self._encode(new)))
-                out.append(b"".join([cache[w] for w in words]))
+        out = []
+        for a in range(0, len(texts), TEXTS):
+            if len(self._cache) > MAX_WORDS:
+                self._cache.clear()
+            parts = [_words(t or "") for t in texts[a:a + TEXTS]]
+            self._learn([w for w in set().union(*parts) if w not in self._cache])
+            out += [b"".join([self._cache[w] for w in words]) for words in parts]
         return out
 
 
