@@ -44,7 +44,7 @@ MIN_PERCENT = 75
 FREQUENT = 16
 MAX_FREQUENT = 200_000
 # Index entries that a task gathers before it sends them, and that a list owner receives on average.
-SEND_ENTRIES = 1_000_000
+SEND_ENTRIES = 500_000
 OWNER_ENTRIES = 2_000_000
 
 ENTRY = np.dtype([("shingle", "<i8"), ("set_id", "<i8"), ("size", "<i4"), ("position", "<i4")])

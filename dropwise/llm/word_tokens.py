@@ -9,13 +9,14 @@ not hold is recognised by a few probes and then encodes whole texts.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
 PROBES = ("Several plain words, then 12 numbers.", "it's  a\n\ntest\n of gaps", "Été İ ΣΣ é")
-# Cached words before the cache starts anew; about 100 MB.
-MAX_WORDS = 500_000
+# Cached words before the cache starts anew; about 50 MB.
+MAX_WORDS = 200_000
 ID_BYTES = 4
 
 
@@ -69,18 +70,18 @@ class TextEncoder:
             self._cache.update((w, ids[x:y]) for w, x, y in zip(own, cuts, cuts[1:]))
         self._cache.update(zip(rest, self._encode(rest)))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; null counts as empty."""
-        if not self._by_word:
-            return self._encode([t or "" for t in texts])
-        out = []
         for a in range(0, len(texts), TEXTS):
+            if not self._by_word:
+                yield from self._encode([t or "" for t in texts[a:a + TEXTS]])
+                continue
             if len(self._cache) > MAX_WORDS:
                 self._cache.clear()
             parts = [_words(t or "") for t in texts[a:a + TEXTS]]
             self._learn([w for w in set().union(*parts) if w not in self._cache])
-            out += [b"".join([self._cache[w] for w in words]) for words in parts]
-        return out
+            for words in parts:
+                yield b"".join([self._cache[w] for w in words])
 
 
 @lru_cache(maxsize=2)
