@@ -43,6 +43,8 @@ MIN_PERCENT = 75
 # Shingles in more texts than this go last in the order, up to so many of them.
 FREQUENT = 16
 MAX_FREQUENT = 200_000
+# Shingles that a task counts together.
+COUNTED = 4_000_000
 # Index entries that a task gathers before it sends them, and that a list owner receives on average.
 SEND_ENTRIES = 500_000
 OWNER_ENTRIES = 2_000_000
@@ -84,7 +86,14 @@ def _differing(x: Column, y: Column) -> Column:
 
 def _summaries(words: int):
     """Size, identity and parities of each text's set, and the shingles that recur within the partition."""
+    def recurring(seen: list[np.ndarray]) -> pd.DataFrame:
+        values, counts = np.unique(np.concatenate(seen), return_counts=True)
+        again = counts > 1
+        return pd.DataFrame({"doc": pd.array([None] * again.sum(), "Int64"), "set_id": values[again].view(np.int64),
+                             "n": counts[again], "shingle": True, "parities": None})
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, count = [], 0
         for pdf in batches:
             ids, sizes, seen = [], [], []
             for _, shingles in _sets(pdf, words):
@@ -93,10 +102,13 @@ def _summaries(words: int):
                 seen.append(shingles)
             yield pd.DataFrame({"doc": pdf["id"].array, "set_id": ids, "n": sizes, "shingle": False,
                                 "parities": pd.Series([_parities(s) for s in seen], dtype=object)})
-            values, counts = np.unique(np.concatenate(seen), return_counts=True)
-            again = counts > 1
-            yield pd.DataFrame({"doc": pd.array([None] * again.sum(), "Int64"),
-                                "set_id": values[again].view(np.int64), "n": counts[again], "shingle": True, "parities": None})
+            waiting += seen
+            count += sum(sizes)
+            if count >= COUNTED:
+                yield recurring(waiting)
+                waiting, count = [], 0
+        if waiting:
+            yield recurring(waiting)
     return summarize
 
 

@@ -32,12 +32,18 @@ def write_table(df: DataFrame, label: str) -> DataFrame:
 _shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
+# Rows that a Python worker receives at once.  Texts are long, so Spark's default
+# of 10,000 would take much of a worker's memory.
+BATCH_ROWS = 2_000
+
+
 def ship_package(spark) -> None:
-    """Send this library's source to the executors, once per application.
+    """Send this library's source to the executors, once per application, and size their batches.
 
     Python workers import the operators' functions, and a cluster's machines
     need not have the library installed.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
