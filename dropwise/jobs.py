@@ -13,6 +13,7 @@ its result.  Grouping by area:
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from dropwise.functions.timefmt import month_label, quarter_label
 from dropwise.operators import quality, reports, views, warehouse
 from dropwise.plans.state import WarehouseState
 from dropwise.session import cut_lineage, ensure_checkpoint_dir
+from dropwise.sources.feeds import FEEDS_BY_NAME
 
 
 def _state(spark: SparkSession, data_dir: str) -> WarehouseState:
@@ -176,6 +178,21 @@ def new_customers(spark, data_dir) -> DataFrame:
     return reports.new_customers(_state(spark, data_dir).registered)
 
 
+def new_customers_by_period(spark, data_dir) -> DataFrame:
+    """New registrations per month, week and day of the calendar."""
+    return reports.new_customers_by_period(_state(spark, data_dir).registered)
+
+
+def report_slice_equals(spark, data_dir, report: str = "billing_by_website", member="websiteD") -> DataFrame:
+    """One member's quarterly series from a written billing report, found by its name."""
+    dim = report.removeprefix("billing_by_")
+    folder = _scratch_folder(spark, "reports")
+    long_df = reports.billing_by(_state(spark, data_dir).billing_view, dim)
+    reports.write_report_csv(reports.with_named_period(long_df, "quarter"), dim, "quarter", "total_price", folder,
+                             f"billing_by_{dim}")
+    return reports.member_series(spark, folder, report, member)
+
+
 def report_unpivot(spark, data_dir) -> DataFrame:
     """The billing-by-type grid (types x quarter labels), zero cells included."""
     long_df = reports.billing_by(_state(spark, data_dir).billing_view, "type")
@@ -303,6 +320,26 @@ def late_arrival_restatement(spark, data_dir) -> DataFrame:
         F.quarter("timestamp").alias("booking_quarter"), (F.col("price") + F.col("fee")).alias("total_price")))
 
 
+def instant_game_margin(spark, data_dir) -> DataFrame:
+    """Stakes, winnings and margin of each instant game per quarter."""
+    from dropwise.operators import purchases
+    return purchases.instant_game_margin(_state(spark, data_dir).created_lines)
+
+
+def purchase_login_attribution(spark, data_dir) -> DataFrame:
+    """Bookings and revenue per website of the customer's last login before the purchase."""
+    from dropwise.operators import purchases
+    st = _state(spark, data_dir)
+    return purchases.purchase_login_attribution(st.checkout_view, st.activity_view)
+
+
+def game_affinity(spark, data_dir) -> DataFrame:
+    """Pairs of games that the same customers buy, against what chance would give."""
+    from dropwise.operators import purchases
+    st = _state(spark, data_dir)
+    return purchases.game_affinity(st.created_lines, st.product)
+
+
 # -- sketches, identity ---------------------------------------------------
 
 def approx_active_customers(spark, data_dir) -> DataFrame:
@@ -342,10 +379,17 @@ def _public_tables(st) -> dict:
     }
 
 
-def constraint_check(spark, data_dir) -> DataFrame:
+def constraint_check(spark, data_dir, set_aside_dir: str | None = None) -> DataFrame:
+    """Key and not-null violations of the load.
+
+    The rows set aside are stored with their reason in ``set_aside_dir``, by default a new folder.
+    """
     from dropwise.operators import integrity
     st = _state(spark, data_dir)
-    return integrity.constraint_check(_public_tables(st), st.customer_set_aside, st.ticket_set_aside)
+    folder = set_aside_dir or _scratch_folder(spark, "set-aside")
+    integrity.write_snapshot({"customer": st.customer_set_aside, "ticket": st.ticket_set_aside}, folder)
+    return integrity.constraint_check(_public_tables(st), *(spark.read.parquet(f"{folder}/{t}")
+                                                            for t in ("customer", "ticket")))
 
 
 def orphan_check(spark, data_dir) -> DataFrame:
@@ -383,29 +427,53 @@ def apply_master_changes(spark, data_dir, snapshot_dir: str | None = None) -> Da
     return _changed_master(spark, data_dir, "apply_master_changes", snapshot_dir)
 
 
-def restamp_on_update(spark, data_dir) -> DataFrame:
-    """Corrected cells of loaded rows with old and final value and new stamp."""
-    from dropwise.operators import corrections
+def update_cascade_snapshot(spark, data_dir, snapshot_dir: str | None = None) -> DataFrame:
+    """Store customers, logins, registrations and bookings after all renumberings; return their rows."""
+    from dropwise.operators import integrity
+    st = _state(spark, data_dir)
+    _, new = integrity.update_cascade(_public_tables(st), st.inputs.master_changes)
+    folder = snapshot_dir or _scratch_folder(spark, "renumbered")
+    integrity.write_snapshot({name: new[name] for name in integrity.CUSTOMER_TABLES}, folder)
+    return integrity.read_customer_snapshot(spark, folder)
+
+
+def restamp_on_update(spark, data_dir, snapshot_dir: str | None = None) -> DataFrame:
+    """Corrected cells of loaded rows with old and final value and new stamp.
+
+    The corrected clean tables are stored in ``snapshot_dir``, by default a new folder.
+    """
+    from dropwise.operators import corrections, integrity
     st = _state(spark, data_dir)
-    loaded = {f: st.loaded(f) for f in ("logins", "registrations", "instant_games", "lottery")}
-    return corrections.corrected_cells(loaded, st.inputs.corrections).select(
-        "file_name", "line_no", "column_name", "old_value", "new_value", "audittime")
+    loaded = {f: st.loaded_stamped(f) for f in FEEDS_BY_NAME}
+    cells = cut_lineage(corrections.corrected_cells(loaded, st.inputs.corrections))
+    integrity.write_snapshot({f: corrections.apply_corrections(rows, f, cells) for f, rows in loaded.items()},
+                             snapshot_dir or _scratch_folder(spark, "corrected"))
+    return cells.select("file_name", "line_no", "column_name", "old_value", "new_value", "audittime")
 
 
-def quarantine_release(spark, data_dir) -> DataFrame:
-    """Reviewer decisions applied to quarantined rows."""
-    from dropwise.operators import corrections
+def quarantine_release(spark, data_dir, snapshot_dir: str | None = None,
+                       released_at: dt.datetime | None = None) -> DataFrame:
+    """Reviewer decisions applied to quarantined rows.
+
+    The new quarantine and clean tables are stored in ``snapshot_dir``, by default a
+    new folder.  Released rows are stamped ``released_at``, by default now.
+    """
+    from dropwise.operators import corrections, integrity
     st = _state(spark, data_dir)
-    return corrections.quarantine_release(st.checked_by_feed, st.inputs.quarantine_reviews)
+    decisions = cut_lineage(corrections.quarantine_release(st.checked_by_feed, st.inputs.quarantine_reviews))
+    tables = {}
+    for feed, spec in FEEDS_BY_NAME.items():
+        clean = st.loaded_stamped(feed).select("drop_folder", "file_name", "line_no", *spec.columns, "audittime")
+        tables[f"quarantine/{feed}"], tables[f"clean/{feed}"] = corrections.reviewed_tables(
+            st.checked(feed), clean, decisions.where(F.col("feed") == feed), released_at or dt.datetime.now())
+    integrity.write_snapshot(tables, snapshot_dir or _scratch_folder(spark, "reviewed"))
+    return decisions
 
 
 # -- end-to-end -----------------------------------------------------------
 
 def _scratch_folder(spark, name: str) -> str:
     """A fresh folder under the shared checkpoint location."""
-    import uuid
-
-    from dropwise.session import ensure_checkpoint_dir
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 

@@ -304,6 +304,19 @@ SELECT website, strftime(dateofregistration, '%Y') || '-Q' || quarter(dateofregi
        count(*)::BIGINT AS registrations, count(DISTINCT customer_id)::BIGINT AS customers
 FROM registration GROUP BY ALL"""
 
+NEW_CUSTOMERS_BY_PERIOD_SQL = WAREHOUSE_CTES + "".join((", grains AS (", " UNION ALL ".join(
+    f"SELECT '{grain}' AS grain, strftime(dateofregistration, '{form}') AS period, * FROM registration"
+    for grain, form in (("month", "%m"), ("week", "%W"), ("day", "%d"))), ")")) + """
+SELECT grain, period, strftime(dateofregistration, '%Y') || '-Q' || quarter(dateofregistration) AS quarter,
+       count(*)::BIGINT AS registrations, count(DISTINCT customer_id)::BIGINT AS customers
+FROM grains GROUP BY ALL"""
+
+REPORT_SLICE_EQUALS_SQL = WAREHOUSE_CTES + f"""
+, r AS (SELECT website, {_Q_BILL} AS quarter, CAST(sum(total_price) AS DOUBLE) AS total_price
+        FROM billing_view GROUP BY ALL)
+SELECT quarter, coalesce(sum(total_price) FILTER (website = 'websiteD'), 0) AS total_price
+FROM r WHERE EXISTS (FROM r WHERE website = 'websiteD') GROUP BY quarter"""
+
 REVENUE_BY_SITE_MONTH_SQL = WAREHOUSE_CTES + """
 SELECT website, booking_year || '-' || booking_month AS year_month, count(*)::BIGINT AS bookings,
        CAST(sum(total_price) AS DOUBLE) AS revenue
@@ -369,6 +382,37 @@ SELECT CAST(m.booking_month AS INTEGER) AS booking_month, q.quarter, coalesce(r.
 FROM (SELECT DISTINCT booking_month FROM r) m, (SELECT DISTINCT quarter FROM r WHERE quarter IS NOT NULL) q
 LEFT JOIN r ON r.booking_month IS NOT DISTINCT FROM m.booking_month AND r.quarter = q.quarter"""
 
+# -- purchases --------------------------------------------------------------
+
+INSTANT_GAME_MARGIN_SQL = WAREHOUSE_CTES + f"""
+, won AS (SELECT c.name, strftime(c.timestamp, '%Y') || '-Q' || quarter(c.timestamp) AS quarter,
+                 coalesce(c.price, 0) AS price, coalesce({_money('i.winningsineur', False)}, 0) AS winnings
+          FROM creating_lines c JOIN instant_games_loaded i USING (file_name, line_no) WHERE c.type = 'instant_game')
+SELECT name, quarter, count(*)::BIGINT AS tickets, sum(price)::DOUBLE AS stakes, sum(winnings)::DOUBLE AS winnings,
+       (sum(price) - sum(winnings))::DOUBLE AS margin,
+       sum(winnings)::DOUBLE / nullif(sum(price)::DOUBLE, 0) AS payout_ratio
+FROM won GROUP BY name, quarter"""
+
+PURCHASE_LOGIN_ATTRIBUTION_SQL = WAREHOUSE_CTES + f"""
+, seen AS (SELECT customer_id, login_datetime, min(website) AS website FROM activity_view
+           WHERE login_datetime IS NOT NULL GROUP BY ALL)
+SELECT {_Q_BILL} AS quarter, s.website AS login_website, c.website AS purchase_website,
+       count(*)::BIGINT AS bookings, sum(total_price)::DOUBLE AS revenue
+FROM (FROM checkout_view WHERE booking_datetime IS NOT NULL) c
+ASOF LEFT JOIN seen s ON c.customer_id = s.customer_id AND c.booking_datetime >= s.login_datetime
+GROUP BY ALL"""
+
+GAME_AFFINITY_SQL = WAREHOUSE_CTES + """
+, bought AS (SELECT DISTINCT b.customer_id, p.id, p.name FROM booking b JOIN ticket t ON b.ticket_id = t.id
+             JOIN product p ON t.product_id = p.id)
+, buyers AS (SELECT id, count(*) AS n FROM bought GROUP BY id)
+SELECT a.id AS product_a, b.id AS product_b, a.name AS name_a, b.name AS name_b, x.n AS customers_a,
+       y.n AS customers_b, count(*)::BIGINT AS customers_both,
+       count(*)::DOUBLE * e.n / (x.n::DOUBLE * y.n) AS lift
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.id < b.id
+JOIN buyers x ON x.id = a.id JOIN buyers y ON y.id = b.id
+CROSS JOIN (SELECT count(DISTINCT customer_id) AS n FROM bought) e GROUP BY a.id, b.id, a.name, b.name, x.n, y.n, e.n"""
+
 # -- analytics --------------------------------------------------------------
 
 TOP_CUSTOMERS_BY_SPEND_SQL = WAREHOUSE_CTES + f"""

@@ -14,11 +14,14 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropwise.functions.timefmt import month_label, month_name, quarter_label
+from dropwise.functions.timefmt import (day_text, monday_week, month_label, month_name, month_text, quarter_label,
+                                        year_text)
 from dropwise.operators.keys import previous_in_order
 
 BILLING_DIMENSIONS = ("type", "name", "website", "booking_month")
 ACTIVITY_DIMENSIONS = ("login_month", "login_day", "login_week", "website")
+# Column of a written report for values without a period.
+NO_PERIOD = "no period"
 
 
 def _check_dimension(dim, allowed):
@@ -94,6 +97,22 @@ def new_customers(registration: DataFrame) -> DataFrame:
                  F.count_distinct("customer_id").alias("customers")))
 
 
+def new_customers_by_period(registration: DataFrame) -> DataFrame:
+    """Registrations per month, week and day of the month, within each quarter.
+
+    Each customer's registrations are counted per day first, so only those counts
+    are repeated for the three grains.
+    """
+    daily = (registration.groupBy("customer_id", F.to_date("dateofregistration").alias("day"))
+             .agg(F.count("*").alias("n")))
+    grains = {"month": month_text("day"), "week": monday_week("day"), "day": day_text("day")}
+    cells = daily.select("customer_id", "n", quarter_label(year_text("day"), F.quarter("day")).alias("quarter"),
+                         F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), label.alias("period"))
+                                             for g, label in grains.items()])).alias("cell"))
+    return (cells.groupBy("cell.grain", "cell.period", "quarter")
+            .agg(F.sum("n").alias("registrations"), F.count_distinct("customer_id").alias("customers")))
+
+
 def period_labels(long_df: DataFrame, period: str, include_null: bool = False) -> list:
     """Sorted distinct period labels (a short list) for pivots and grids."""
     rows = long_df.select(period).distinct().collect()
@@ -144,10 +163,32 @@ def write_report_csv(long_df: DataFrame, member: str, period: str, value: str, f
     """
     path = os.path.join(folder, f"{name}.csv")
     wide = wide_report(long_df, member, period, value)
-    (wide.coalesce(1) if one_file else wide).write.mode("overwrite").option("header", True).csv(path)
+    (wide.coalesce(1) if one_file else wide).write.mode("overwrite").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 
+def with_named_period(long_df: DataFrame, period: str) -> DataFrame:
+    """The report with null periods named, so that they get a column of the wide form."""
+    return long_df.withColumn(period, F.coalesce(F.col(period), F.lit(NO_PERIOD)))
+
+
+def member_series(spark, folder: str, report: str, member) -> DataFrame:
+    """One member's row of a written billing report as (quarter, total_price) rows.
+
+    Members compare exactly, but months as numbers.  A member that the report
+    lacks gives no rows.
+    """
+    dim = report.removeprefix("billing_by_")
+    _check_dimension(dim, BILLING_DIMENSIONS)
+    wide = spark.read.option("header", True).csv(os.path.join(folder, f"{report}.csv"))
+    name = F.col(dim)
+    same = name.try_cast("int") == F.lit(member).try_cast("int") if dim == "booking_month" else name == F.lit(member)
+    cells = unpivot_report(wide.where(same), dim, "quarter", "total_price")
+    return cells.select(F.when(F.col("quarter") != NO_PERIOD, F.col("quarter")).alias("quarter"),
+                        F.col("total_price").cast("double").alias("total_price"))
+
+
 def read_report_csv(spark, path: str) -> DataFrame:
     """Read a written report back with inferred types, as analysts do."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)

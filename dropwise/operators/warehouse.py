@@ -135,7 +135,8 @@ def purchase_lines(loaded_lottery: DataFrame, loaded_instant: DataFrame,
         F.col("orderidentifier").alias("order_id"),
         F.col("customernumber").alias("customer_id"),
         epoch_to_local("timestampunix", zone).alias("timestamp"),
-        F.col("site").alias("website"))
+        F.col("site").alias("website"),
+        F.lit(None).cast("decimal(18,4)").alias("winnings"))
     ins = loaded_instant.select(
         "drop_folder", "file_name", "line_no",
         concat_key("aggregationkey", "customernumber", "ticketexternalid", "timestamp").alias("key"),
@@ -148,7 +149,8 @@ def purchase_lines(loaded_lottery: DataFrame, loaded_instant: DataFrame,
         F.col("ticketexternalid").alias("order_id"),
         F.col("customernumber").alias("customer_id"),
         parse_timestamp("timestamp").alias("timestamp"),
-        F.col("sitetid").alias("website"))
+        F.col("sitetid").alias("website"),
+        to_money("winningsineur").alias("winnings"))
     return lot.unionByName(ins)
 
 
@@ -176,6 +178,7 @@ def split_ticket_lines(lines: DataFrame):
 
 
 TICKET_COLUMNS = ("id", "product_id", "betindex", "currency", "price", "fee", "discount_id")
+TICKET_DEFAULTS = {"price": 0, "fee": 0}
 BOOKING_COLUMNS = ("order_id", "customer_id", "ticket_id", "timestamp", "website")
 
 
@@ -189,6 +192,22 @@ def build_ticket(creating_lines: DataFrame, product: DataFrame, discount: DataFr
                                 "price", "fee", "discount_id", "drop_folder")
 
 
+def append_tickets(batches: list[DataFrame]) -> DataFrame:
+    """Ticket batches as one ticket table.
+
+    A batch may leave out the price or the fee column, which is then 0 in all its
+    rows.  A null in a delivered column stays null; the order of columns is free.
+    """
+    out = None
+    for batch in batches:
+        for column in TICKET_DEFAULTS:
+            if column not in batch.columns:
+                batch = batch.withColumn(column, F.lit(TICKET_DEFAULTS[column]).cast("decimal(18,4)"))
+        batch = batch.select(*TICKET_COLUMNS)
+        out = batch if out is None else out.unionByName(batch)
+    return out
+
+
 def build_booking(creating_lines: DataFrame) -> DataFrame:
     """Booking table: one row per purchase line that created its ticket."""
     return creating_lines.select("order_id", "customer_id", F.col("key").alias("ticket_id"),
