@@ -30,6 +30,8 @@ from dropwise.llm.scratch import write_table
 
 MIN_CHARS = 20
 MAX_EDITS = 2
+# Bytes of a character in UTF-32.
+CHAR_BYTES = 4
 # Lines that are indexed once, not once per document: those repeated most.
 HOT_LINES = 10_000
 # Ids that may be broadcast, 16 MB at most; more are joined by a shuffle.
@@ -44,37 +46,37 @@ def segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
             for i in map(F.lit, range(parts))]
 
 
-def _key(length: Column, number: int, part: Column) -> Column:
-    return F.xxhash64(length, F.lit(number), part)
+def _probes(edits: int) -> list[tuple[int, int, int]]:
+    """What a line looks up: how much shorter the other line is, its segment, and how far that may have moved.
 
-
-def _with_length(line: Column, keys) -> Column:
-    """``keys`` of a line and its length, which is counted once."""
-    return F.flatten(F.transform(F.array(F.struct(line.alias("line"), F.char_length(line).alias("n"))),
-                                 lambda x: keys(x["line"], x["n"])))
-
-
-def index_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """Keys of a line's own segments."""
-    return _with_length(line, lambda line, n: F.array(*[
-        _key(n, i, F.substring(line, start, size)) for i, (start, size) in enumerate(segments(n, edits + 1))]))
+    Before segment ``i`` at most ``i`` edits are of use, else an earlier segment
+    matches as well; the same holds for the segments after it.
+    """
+    return [(shorter, i, shift) for shorter in range(edits + 1) for i in range(edits + 1)
+            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1)]
 
 
-def probe_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """Keys of the substrings that can equal a segment of a line not longer than this one.
+def line_keys(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """Keys of each line's own segments (``indexed``), and of the substrings that can equal a
+    segment of a line not longer than this one.
 
-    Before segment ``i`` at most ``i`` edits are of use, else an earlier segment
-    matches as well; the same holds for the segments after it.
+    Substrings are cut from characters of equal width, where no cut has to count from the start.
     """
-    def keys(line: Column, n: Column) -> Column:
-        found = []
-        for shorter in range(edits + 1):
-            for i, (start, size) in enumerate(segments(n - shorter, edits + 1)):
-                for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                    found.append(_key(n - shorter, i, F.substring(line, start + shift, size)))
-        return F.array(*found)
+    wide = lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
+    wide = wide.withColumn("n", F.expr(f"int(octet_length(chars) div {CHAR_BYTES})"))
+    places = [F.array(*[F.struct(start.alias("start"), size.alias("size"))
+                        for start, size in segments(F.col("n") - shorter, edits + 1)]).alias(f"segments{shorter}")
+              for shorter in range(edits + 1)]
+    wide = wide.select("line_id", "chars", "n", *places)
+
+    def key(shorter: int, i: int, shift: int) -> Column:
+        place = F.col(f"segments{shorter}")[i]
+        part = F.substring("chars", (place["start"] + (shift - 1)) * CHAR_BYTES + 1, place["size"] * CHAR_BYTES)
+        return F.xxhash64(F.col("n") - shorter, F.lit(i), part)
 
-    return _with_length(line, keys)
+    keys = [key(0, i, 0) for i in range(edits + 1)] + [key(*probe) for probe in _probes(edits)]
+    return (wide.select("line_id", F.posexplode(F.array(*keys)).alias("at", "key"))
+            .select("key", (F.col("at") <= edits).alias("indexed"), "line_id"))
 
 
 def shares_pieces(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
@@ -82,7 +84,7 @@ def shares_pieces(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
 
     A quick test that strings within that many edits always pass.
     """
-    parts = 4 * (edits + 1)
+    parts = 10 * (edits + 1)
     held = [b.contains(F.substring(a, start, size)).cast("int") for start, size in segments(F.char_length(a), parts)]
     return reduce(lambda x, y: x + y, held) >= parts - edits
 
@@ -128,14 +130,6 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.where(F.char_length("line") >= MIN_CHARS).withColumn("line_id", F.xxhash64("line"))
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    """Index and probe keys of lines."""
-    keys = F.explode(F.concat(
-        F.transform(index_keys(F.col("line")), lambda k: F.struct(k.alias("key"), F.lit(True).alias("indexed"))),
-        F.transform(probe_keys(F.col("line")), lambda k: F.struct(k.alias("key"), F.lit(False).alias("indexed")))))
-    return lines.select("line_id", keys.alias("k")).select("k.key", "k.indexed", "line_id")
-
-
 def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The later lines of those pairs that are within ``MAX_EDITS`` edits."""
     pairs = write_table(pairs.distinct(), "line_pairs")
@@ -156,7 +150,7 @@ def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     rare = lines.join(F.broadcast(hot), "line_id", "left_anti").select("line_id", "line")
     once = lines.join(F.broadcast(hot), "line_id", "left_semi").select("line_id", "line").distinct()
     key = Window.partitionBy("key")
-    live = (_entries(rare).union(_entries(once))
+    live = (line_keys(rare.union(once))
             .withColumn("low", F.min("line_id").over(key)).withColumn("high", F.max("line_id").over(key))
             .where("low < high").select("key", "indexed", "line_id"))
     live = write_table(live, "line_entries").distinct().join(firsts, "line_id")

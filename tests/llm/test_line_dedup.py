@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dropwise.llm.line_dedup import MAX_EDITS, MIN_CHARS, dedup_lines, index_keys, probe_keys, within_edits
+from dropwise.llm.line_dedup import MAX_EDITS, MIN_CHARS, dedup_lines, line_keys, shares_pieces, within_edits
 
 
 def _distance(a, b):
@@ -34,14 +34,19 @@ def test_distance_and_keys_equal_brute_force(spark):
         "*", F.split("a", "").alias("x"), F.split("b", "").alias("y")).cache()
     rows = df.select("a", "b", within_edits(F.when(F.col("a") == "", F.array().cast("array<string>")).otherwise(F.col("x")),
                                             F.when(F.col("b") == "", F.array().cast("array<string>")).otherwise(F.col("y"))).alias("near"),
-                     (F.size(F.array_intersect(index_keys(F.col("a")), probe_keys(F.col("b")))) > 0).alias("ab"),
-                     (F.size(F.array_intersect(index_keys(F.col("b")), probe_keys(F.col("a")))) > 0).alias("ba")).collect()
+                     shares_pieces(F.col("a"), F.col("b")).alias("likely")).collect()
     df.unpersist()
+    texts = sorted({text for pair in pairs for text in pair})
+    keys = line_keys(spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")).collect()
+    indexed, probed = {text: set() for text in texts}, {text: set() for text in texts}
+    for k in keys:
+        (indexed if k["indexed"] else probed)[texts[k["line_id"]]].add(k["key"])
     for r in rows:
         near = abs(len(r["a"]) - len(r["b"])) <= MAX_EDITS and _distance(r["a"], r["b"]) <= MAX_EDITS
         assert r["near"] == near, (r["a"], r["b"])
         if near and min(len(r["a"]), len(r["b"])) > MAX_EDITS:
-            assert r["ab"] or r["ba"]
+            assert r["likely"]
+            assert indexed[r["a"]] & probed[r["b"]] or indexed[r["b"]] & probed[r["a"]]
 
 
 def _brute_force(rows):
