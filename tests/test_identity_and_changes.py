@@ -52,3 +52,23 @@ def test_delete_after_rekey_hits_nothing(spark):
     m = _map(integrity.customer_value_map(customer, changes, include_deletes=True))
     assert m["a"] == ("b", False)
     assert m["c"] == (None, True)
+
+
+def test_snapshot_after_renumbering_keeps_all_rows(spark, tmp_path):
+    at = dt.datetime(2019, 3, 1)
+    tables = {
+        "customer": spark.createDataFrame([("a", "a@x.de"), ("c", "c@x.de")], "id string, email string"),
+        "login": spark.createDataFrame([("a", "s", at), ("a", "s", at), ("q", "s", None)],
+                                       "id string, website string, timestamp timestamp_ntz"),
+        "registration": spark.createDataFrame([(1, "s", at, "a")], "id long, website string, "
+                                              "dateofregistration timestamp_ntz, customer_id string"),
+        "booking": spark.createDataFrame([("o", "a", "t-a", at, "s")], "order_id string, customer_id string, "
+                                         "ticket_id string, timestamp timestamp_ntz, website string")}
+    _, new = integrity.update_cascade(tables, _changes(spark, [("customer", "a", "b", "rekey")]))
+    integrity.write_snapshot(new, str(tmp_path))
+    rows = integrity.read_customer_snapshot(spark, str(tmp_path)).select(
+        "table_name", "customer_id", "registration_id", "ticket_id", "event_time", "email").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        ("customer", "b", None, None, None, "a@x.de"), ("customer", "c", None, None, None, "c@x.de"),
+        ("login", "b", None, None, at, None), ("login", "b", None, None, at, None), ("login", "q", None, None, None, None),
+        ("registration", "b", 1, None, at, None), ("booking", "b", None, "t-a", at, None)], key=str)
