@@ -2,7 +2,9 @@
 
 A line of at least ``MIN_CHARS`` characters goes when an earlier document holds a
 line within ``MAX_EDITS`` edits of it, or when it stands further up in the same
-document.  Documents are ordered by id.  Shorter lines always stay.
+document.  Documents are ordered by id.  A shorter line of two words or more, such as
+"Read more", goes when it repeats an earlier one word for word.  Single words,
+brackets and list marks always stay.
 
 Near-equal lines are found by a segment-partition join.  A line is split into
 ``MAX_EDITS + 1`` segments, so that a line within that many edits holds at least
@@ -29,6 +31,9 @@ from pyspark.sql import functions as F
 from dropwise.llm.scratch import write_table
 
 MIN_CHARS = 20
+# Two words with letters; in scripts that set no spaces between words, two letters.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+TWO_WORDS = rf"(?s)\p{{L}}.*[\s\p{{Z}}].*\p{{L}}|{UNSPACED}.*{UNSPACED}"
 MAX_EDITS = 2
 # Bytes of a character in UTF-32.
 CHAR_BYTES = 4
@@ -124,10 +129,11 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines long enough to be compared, with their document, place and hash."""
+    """Lines that may go, with their document, place and hash; ``long`` ones are also compared by edits."""
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("at", "line"))
-    return rows.where(F.char_length("line") >= MIN_CHARS).withColumn("line_id", F.xxhash64("line"))
+    long = F.char_length("line") >= MIN_CHARS
+    return rows.where(long | F.col("line").rlike(TWO_WORDS)).select("*", F.xxhash64("line").alias("line_id"), long.alias("long"))
 
 
 def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -170,9 +176,9 @@ def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines removed from the texts, and their number as ``lines_dropped``."""
     lines = _lines(docs, id_col, text_col)
-    firsts = write_table(lines.groupBy("line_id").agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("n")),
-                         "line_firsts")
-    near = near_repeats(lines, firsts).withColumn("near", F.lit(True))
+    firsts = write_table(lines.groupBy("line_id", "long").agg(F.min("doc").alias("first_doc"),
+                                                              F.count(F.lit(1)).alias("n")), "line_firsts")
+    near = near_repeats(lines.where("long"), firsts.where("long")).withColumn("near", F.lit(True))
     verdicts = write_table(firsts.join(near, "line_id", "left").where("near or n > 1")
                            .select("line_id", "first_doc", F.coalesce("near", F.lit(False)).alias("near")), "verdicts")
     found = lines.select("doc", "at", "line_id").join(verdicts, "line_id")

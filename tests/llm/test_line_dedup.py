@@ -49,20 +49,24 @@ def test_distance_and_keys_equal_brute_force(spark):
             assert indexed[r["a"]] & probed[r["b"]] or indexed[r["b"]] & probed[r["a"]]
 
 
+def _may_go(line):
+    return len(line) >= MIN_CHARS or sum(any(map(str.isalpha, word)) for word in line.split()) > 1
+
+
 def _brute_force(rows):
     seen, out = [], {}
     for i, text in sorted(rows, key=lambda r: r[0]):
         for line in dict.fromkeys((text or "").split("\n")):
-            if len(line) >= MIN_CHARS and line not in [s for _, s in seen]:
+            if _may_go(line) and line not in [s for _, s in seen]:
                 seen.append((i, line))
     # Within one document, the order of near-equal lines is not fixed, so the rows below avoid that case.
-    gone = {b for i, b in seen for j, a in seen if j < i and abs(len(a) - len(b)) <= MAX_EDITS
-            and _distance(a, b) <= MAX_EDITS}
+    gone = {b for i, b in seen for j, a in seen if j < i and min(len(a), len(b)) >= MIN_CHARS
+            and abs(len(a) - len(b)) <= MAX_EDITS and _distance(a, b) <= MAX_EDITS}
     first = {line: i for i, line in seen}
     for i, text in rows:
         kept, used = [], set()
         for line in (text or "").split("\n"):
-            if len(line) < MIN_CHARS or (line not in gone and first[line] == i and line not in used):
+            if not _may_go(line) or (line not in gone and first[line] == i and line not in used):
                 kept.append(line)
             used.add(line)
         out[i] = None if text is None else "\n".join(kept)
@@ -78,7 +82,7 @@ def test_texts_equal_brute_force(make_docs, monkeypatch, hot):
     rows = []
     for i in range(60):
         lines = [_edited(rng, line, rng.choice([0, 0, 1, 2, 3, 4])) for line in rng.sample(base, 4)]
-        rows.append((1000 - i, "\n".join([*lines, lines[0], "short", ""])))
+        rows.append((1000 - i, "\n".join([*lines, lines[0], "short", "Log in", ""])))
     rows += [(1, None), (2, ""), (3, "\n\n"), (4, "x" * 30_000), (5, "x" * 30_000 + "\nnew line of some length")]
     docs = make_docs(rows, ["1 as line", "2 as at", "3 as doc"])
     got = dedup_lines(docs)
@@ -91,3 +95,10 @@ def test_empty_table_and_null_ids(make_docs):
     line = "a line of some length here"
     got = dedup_lines(make_docs([(None, line), (7, line), (8, line), (8, line)])).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == [(0, line), (7, line), (8, ""), (8, "")]
+
+
+def test_short_lines_go_as_exact_repeats_only(make_docs):
+    marks = "}\n1.\na)\n- \nMenu\n"
+    rows = [(1, marks + "Read more\nLog in\n阅读更多"), (2, marks + "Read more\nLog on\n阅读更多\nLog on")]
+    got = {r["doc_id"]: (r["text"], r["lines_dropped"]) for r in dedup_lines(make_docs(rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (marks + "Log on", 3)}
