@@ -45,11 +45,8 @@ FREQUENT = 16
 MAX_FREQUENT = 200_000
 # Shingles that a task counts together.
 COUNTED = 4_000_000
-# Index entries that a task gathers before it sends them, and that a list owner receives on average.
+# Index entries that a task gathers before it sends them.
 SEND_ENTRIES = 500_000
-OWNER_ENTRIES = 2_000_000
-
-ENTRY = np.dtype([("shingle", "<i8"), ("set_id", "<i8"), ("size", "<i4"), ("position", "<i4")])
 
 
 def _sets(pdf: pd.DataFrame, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -112,10 +109,17 @@ def _summaries(words: int):
     return summarize
 
 
-def _index(words: int, owners: int, frequent):
-    """Prefix entries of each distinct set, packed per owner of shingles."""
+def _index(words: int, frequent):
+    """Prefix entries of each distinct set: ``left`` shingles of its ``n`` come after this one."""
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, count, sent = [], 0, set()
+        def gathered() -> pd.DataFrame:
+            lengths = [len(p) for p in prefixes]
+            n = np.repeat(np.array(sizes, np.int32), lengths)
+            position = np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])
+            return pd.DataFrame({"shingle": np.concatenate(prefixes).view(np.int64),
+                                 "set_id": np.repeat(np.array(ids, np.int64), lengths), "n": n, "left": n - position - 1})
+
+        prefixes, ids, sizes, count, sent = [], [], [], 0, set()
         for pdf in batches:
             for _, shingles in _sets(pdf, words):
                 set_id, n = _set_id(shingles), len(shingles)
@@ -123,53 +127,35 @@ def _index(words: int, owners: int, frequent):
                     sent.add(set_id)
                     late = in_filter(frequent.value, shingles)
                     ordered = np.concatenate([shingles[~late], shingles[late]]) if late.any() else shingles
-                    entries = np.empty(n + MIN_PERCENT * -n // 100 + 1, ENTRY)
-                    entries["shingle"] = ordered[:len(entries)].view(np.int64)
-                    entries["set_id"], entries["size"], entries["position"] = set_id, n, np.arange(len(entries))
-                    waiting.append(entries)
-                    count += len(entries)
+                    prefixes.append(ordered[:n + MIN_PERCENT * -n // 100 + 1].copy())
+                    ids.append(set_id)
+                    sizes.append(n)
+                    count += len(prefixes[-1])
                 if count >= SEND_ENTRIES:
-                    yield _packed(np.concatenate(waiting), owners)
-                    waiting, count, sent = [], 0, set()
-        if waiting:
-            yield _packed(np.concatenate(waiting), owners)
+                    yield gathered()
+                    prefixes, ids, sizes, count, sent = [], [], [], 0, set()
+        if prefixes:
+            yield gathered()
     return index
 
 
-def _packed(entries: np.ndarray, owners: int) -> pd.DataFrame:
-    owner = (entries["shingle"].view(np.uint64) % np.uint64(owners)).astype(np.int32)
-    entries = entries[np.argsort(owner, kind="stable")]
-    found, counts = np.unique(owner, return_counts=True)
-    parts = np.split(entries, np.cumsum(counts)[:-1])
-    return pd.DataFrame({"owner": found, "entries": [p.tobytes() for p in parts]})
-
-
-def _may_link(n_a, n_b, left_a, left_b):
-    """Whether sets whose first common shingle leaves ``left`` more can overlap enough."""
-    least = MIN_PERCENT * (n_a + n_b)
-    return (100 + MIN_PERCENT) * (1 + np.minimum(left_a, left_b)) >= least
-
-
-def _heads(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of list heads and entries; and the entries of lists with more than two."""
-    entries = np.frombuffer(b"".join(pdf["entries"]), ENTRY)
-    entries = entries[np.lexsort((entries["set_id"], entries["shingle"]))]
-    same = entries["shingle"][1:] == entries["shingle"][:-1]
-    fresh = np.concatenate([[True], ~(same & (entries["set_id"][1:] == entries["set_id"][:-1]))])
-    entries = entries[fresh]
-    starts = np.flatnonzero(np.concatenate([[True], entries["shingle"][1:] != entries["shingle"][:-1]]))
-    lengths = np.diff(starts, append=len(entries))
-    head = entries[np.repeat(starts, lengths)]
-    left = entries["size"] - entries["position"] - 1
-    linked = _may_link(head["size"], entries["size"], head["size"] - head["position"] - 1, left) \
-        & (head["set_id"] != entries["set_id"])
-    pairs = np.unique(np.stack([head["set_id"][linked], entries["set_id"][linked]]), axis=1)
-    rest = entries[np.repeat(lengths, lengths) > 2]
-    none = pd.Series([None] * pairs.shape[1], dtype="Int64")
-    found = pd.DataFrame({"a": pairs[0], "b": pairs[1], "shingle": none, "n": 0, "left": 0})
-    return pd.concat([found, pd.DataFrame({
-        "a": rest["set_id"], "b": rest["set_id"], "shingle": pd.array(rest["shingle"], "Int64"), "n": rest["size"],
-        "left": rest["size"] - rest["position"] - 1})], ignore_index=True)
+def _may_link(x: str, y: str) -> Column:
+    """Whether sets that share the shingle of both entries, and none before it, can overlap enough."""
+    return ((100 + MIN_PERCENT) * (1 + F.least(f"{x}.left", f"{y}.left"))
+            >= MIN_PERCENT * (F.col(f"{x}.n") + F.col(f"{y}.n")))
+
+
+def _shared_lists(index: DataFrame) -> DataFrame:
+    """Entries of the shingles that several sets have, with the list's ``head``, its smallest set.
+
+    Heads are found before the shuffle, and entries meet them in a join, so that a
+    shingle of very many sets is dealt over many tasks.
+    """
+    heads = write_table(index.groupBy("shingle").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
+                        .where("head < last").select("shingle", "head"), "heads")
+    # Stored first: a step that needs whole lists in one place would keep Spark from splitting them.
+    entries = write_table(index.join(heads, "shingle"), "shared")
+    return write_table(entries.distinct(), "lists")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, holders: DataFrame, words: int) -> DataFrame:
@@ -219,25 +205,26 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     frequent = (summaries.where("shingle").groupBy("set_id").agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT)
                 .orderBy(F.desc("n"), "set_id").limit(MAX_FREQUENT).select("set_id"))
     frequent = spark.sparkContext.broadcast(hash_filter(frequent))
-    total = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (4 * OWNER_ENTRIES) + 1)
 
-    packed = texts.mapInPandas(_index(words, owners, frequent), "owner int, entries binary")
-    lists = write_table(packed.groupBy("owner").applyInPandas(
-        _heads, "a long, b long, shingle long, n int, left int"), "lists")
-    links = _verified(lists.where("shingle is null").select("a", "b"), texts, holders, words)
+    lists = _shared_lists(write_table(texts.mapInPandas(
+        _index(words, frequent), "shingle long, set_id long, n int, left int"), "index"))
+    first, others = lists.where("set_id = head").alias("x"), lists.where("set_id <> head")
+    pairs = others.alias("y").join(first, F.col("x.shingle") == F.col("y.shingle")).where(_may_link("x", "y"))
+    # Stored before repeated pairs are removed, for the same reason as the lists.
+    pairs = write_table(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), "head_pairs")
+    links = _verified(pairs, texts, holders, words)
     groups = write_table(connected_components(links), "groups")
 
-    entries = (lists.where("shingle is not null").join(groups, F.col("a") == F.col("node"), "left")
-               .select("shingle", "a", F.coalesce("component", "a").alias("component"), "n", "left"))
+    entries = (others.join(groups, F.col("set_id") == F.col("node"), "left")
+               .select("shingle", "set_id", F.coalesce("component", "set_id").alias("component"), "n", "left"))
     entries = write_table(entries, "entries")
     mixed = write_table(entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                         .where("low < high").select("shingle"), "mixed")
     open_ = write_table(entries.join(mixed, "shingle", "left_semi"), "open")
     x, y = open_.alias("x"), open_.alias("y")
     more = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
-                  & ((100 + MIN_PERCENT) * (1 + F.least("x.left", "y.left")) >= MIN_PERCENT * (F.col("x.n") + F.col("y.n"))))
-    more = _verified(more.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")), texts, holders, words)
+                  & _may_link("x", "y"))
+    more = _verified(more.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), texts, holders, words)
     groups = write_table(connected_components(links.union(more)), "groups")
 
     # Equal sets are one node; a component is named after its smallest document.

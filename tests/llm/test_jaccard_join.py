@@ -64,3 +64,17 @@ def test_near_copies_of_sample_texts(make_docs, sample_texts):
 
 def test_empty_table(make_docs):
     assert similar_groups(make_docs([])).count() == 0
+
+
+def test_no_list_is_gathered_in_one_python_group(make_docs, monkeypatch):
+    plans, store = [], jaccard_join.write_table
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().toString())
+        return store(df, label)
+
+    monkeypatch.setattr(jaccard_join, "write_table", noted)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(40)]
+    assert {r["component_id"] for r in similar_groups(make_docs(rows)).collect()} == {0}
+    assert plans and not any("FlatMapGroups" in plan for plan in plans)
