@@ -20,11 +20,12 @@ from dropwise.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told: those with any letters."""
+    """Documents with any letters; those without a language get the predicted one, if any was learned."""
     ship_package(spark)
     model = language_id.train(docs)
-    found = language_id.predicted_language(spark, model, F.col("text"))
-    return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
+    found = language_id.predicted_language(spark, model, F.col("text"))["lang_pred"]
+    return (docs.where(F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", F.nullif(found, F.lit(language_id.UNDETERMINED)))))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

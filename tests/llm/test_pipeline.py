@@ -22,3 +22,14 @@ def test_odd_rows_and_empty_tables(spark, make_docs):
         for name, stage in corpus_pipeline.STAGES:
             docs = corpus_pipeline.write_table(stage(spark, docs, folder), name)
         assert docs.count() == max(0, expected - 1)
+
+
+def test_documents_without_languages_stay(spark, make_docs):
+    rows = [(1, None), (2, ""), (3, "12 34"), (4, "some words"), (5, "é"), (6, "some more words")]
+    docs = make_docs(rows)
+    got = corpus_pipeline.known_language(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((r["doc_id"], r["lang"]) for r in got.collect()) == [(4, None), (5, None), (6, None)]
+    some = docs.selectExpr("doc_id", "text", "if(doc_id = 4, 'en', null) as lang", "source", "n_chars")
+    got = corpus_pipeline.known_language(spark, some, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in got) == [(4, "en"), (5, "en"), (6, "en")]
