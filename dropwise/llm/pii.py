@@ -5,7 +5,8 @@ in their usual forms.  A linear-chain conditional random field, trained on a sma
 table of labelled sentences, adds forms that the patterns do not know, such as
 ``(555) 010-0199`` or ``192[.]0[.]2[.]14``.  It sees word shapes, not words, so it
 works for any language.  All its finds hold a digit or an at-sign, so only the
-surroundings of such characters are decoded, in batches of one step per token.
+surroundings of such characters are decoded, each as a whole, in batches of one
+step per token.
 Finds of a kind that has a check (length, Luhn sum, range) must pass it.
 
 A null or empty text has no personal data.  Rows repeated under one id are
@@ -40,9 +41,11 @@ SIGN = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\S")
 # Characters around a digit or at-sign that are decoded with it.
 CONTEXT = 32
-# Islands decoded together; bounds the memory of one step.
-MAX_ISLANDS = 2_000
-MAX_TOKENS = 256
+SPACE = re.compile(r"\s")
+# Tokens decoded together, padding included, unless a single island has more.
+MAX_TOKENS = 500_000
+# Tokens whose features are held at once.
+FEATURE_TOKENS = 10_000
 
 
 def _digits(text: str) -> str:
@@ -139,22 +142,35 @@ class ChainModel:
             ids[i, :len(own)] = [[self.feature_ids.get(f, none) for f in step] for step in own]
         return ids, np.arange(steps) < np.array([len(s) for s in sequences])[:, None]
 
-    def decode(self, sequences: list[list[list[str]]]) -> list[np.ndarray]:
-        """Best labels of each sequence (Viterbi), one step of all sequences at a time."""
-        ids, real = self.padded(sequences)
-        scores = self.weights[ids].sum(axis=2)
-        best, back = scores[:, 0], []
-        for t in range(1, scores.shape[1]):
+    def scores(self, tokens: list[tuple[str, bool]]) -> np.ndarray:
+        """Score of each label for each token, from a bounded number of features at a time."""
+        none, out = len(self.feature_ids), np.empty((len(tokens), len(self.moves)))
+        for a in range(0, len(tokens), FEATURE_TOKENS):
+            # Features reach two tokens to each side.
+            lead, b = min(a, 2), min(a + FEATURE_TOKENS, len(tokens))
+            own = features(tokens[a - lead:b + 2])[lead:lead + b - a]
+            out[a:b] = self.weights[[[self.feature_ids.get(f, none) for f in step] for step in own]].sum(axis=1)
+        return out
+
+    def decode(self, sequences: list[list[tuple[str, bool]]]) -> list[np.ndarray]:
+        """Best labels of each sequence of tokens (Viterbi), one step of all sequences at a time."""
+        sizes = np.array([len(s) for s in sequences])
+        scores = np.zeros((sizes.max(), len(sequences), len(self.moves)))
+        for i, own in enumerate(sequences):
+            scores[:len(own), i] = self.scores(own)
+        best, back = scores[0], np.empty(scores.shape, np.int8)
+        for t in range(1, len(scores)):
             ways = best[:, :, None] + self.moves
-            back.append(ways.argmax(axis=1))
+            back[t] = ways.argmax(axis=1)
             # Past its end, a sequence keeps its labels and score.
-            back[-1][~real[:, t]] = np.arange(len(self.moves))
-            best = np.where(real[:, t, None], ways.max(axis=1) + scores[:, t], best)
-        labels = [best.argmax(axis=1)]
-        for came_from in reversed(back):
-            labels.append(np.take_along_axis(came_from, labels[-1][:, None], axis=1)[:, 0])
-        path = np.stack(labels[::-1], axis=1)
-        return [path[i, :len(s)] for i, s in enumerate(sequences)]
+            real = t < sizes
+            back[t, ~real] = np.arange(len(self.moves))
+            best = np.where(real[:, None], ways.max(axis=1) + scores[t], best)
+        path, each = np.empty(scores.shape[:2], np.int8), np.arange(len(sequences))
+        path[-1] = best.argmax(axis=1)
+        for t in range(len(scores) - 1, 0, -1):
+            path[t - 1] = back[t, each, path[t]]
+        return [path[:n, i] for i, n in enumerate(sizes)]
 
 
 def train(examples: tuple[str, ...] = EXAMPLES, rounds: int = 200, shrink: float = 0.02) -> ChainModel:
@@ -209,32 +225,42 @@ def default_model() -> ChainModel:
 
 def _islands(text: str) -> Iterator[tuple[int, int]]:
     """Ranges around digits and at-signs, merged where they meet and widened to whole words."""
-    start = end = None
+    start, end = 0, -1
     for sign in SIGN.finditer(text):
-        at = sign.start()
-        if end is not None and at - CONTEXT <= end:
-            end = at + CONTEXT
-            continue
-        if end is not None:
-            yield start, end
-        start, end = max(0, at - CONTEXT), at + CONTEXT
-    if end is not None:
-        yield start, min(end, len(text))
+        near, far = max(0, sign.start() - CONTEXT), sign.start() + CONTEXT
+        if near > end:
+            if end >= 0:
+                yield start, end
+            # An island ends at a white space, so this never runs into the one before.
+            start = near
+            while start and not text[start - 1].isspace():
+                start -= 1
+        if far > end:
+            space = SPACE.search(text, far)
+            end = space.start() if space else len(text)
+    if end >= 0:
+        yield start, end
+
+
+def _batches(waiting: list[tuple[int, list[re.Match]]]) -> Iterator[list[tuple[int, list[re.Match]]]]:
+    """Islands, sorted by length, in groups of at most ``MAX_TOKENS`` with padding."""
+    start = 0
+    for i, (_, found) in enumerate(waiting):
+        if i > start and (i + 1 - start) * len(found) > MAX_TOKENS:
+            yield waiting[start:i]
+            start = i
+    if waiting:
+        yield waiting[start:]
 
 
 def model_spans(texts: list[str], model: ChainModel) -> list[list[Span]]:
     """Valid finds of the model in each text."""
-    waiting: list[tuple[int, list[re.Match]]] = []
-    for i, text in enumerate(texts):
-        for start, end in _islands(text):
-            found = _tokens(text, start, end)
-            waiting += [(i, found[a:a + MAX_TOKENS]) for a in range(0, len(found), MAX_TOKENS)]
+    waiting = [(i, _tokens(text, start, end)) for i, text in enumerate(texts) for start, end in _islands(text)]
     out: list[list[Span]] = [[] for _ in texts]
     # Islands of like length waste no steps on each other.
     waiting.sort(key=lambda w: len(w[1]))
-    for a in range(0, len(waiting), MAX_ISLANDS):
-        part = waiting[a:a + MAX_ISLANDS]
-        for (i, found), labels in zip(part, model.decode([features(_with_gaps(f)) for _, f in part])):
+    for part in _batches(waiting):
+        for (i, found), labels in zip(part, model.decode([_with_gaps(f) for _, f in part])):
             edges = np.flatnonzero(np.diff(labels, prepend=0, append=0))
             for first, last in zip(edges, edges[1:]):
                 if labels[first]:

@@ -44,6 +44,21 @@ def test_model_finds_unseen_spellings_and_leaves_other_numbers():
     assert added == ["phone:12:26", "email:6:27", "ip:5:22", "", "", ""]
 
 
+def test_long_lists_are_searched_whole(monkeypatch):
+    monkeypatch.setattr(pii, "FEATURE_TOKENS", 100)
+    entry = "please ring (555) 010-0142 tonight, "
+    for lead in range(12):
+        text = "so " * lead + entry * 60
+        [(_, extra)] = pii.find_spans([text], pii.default_model())
+        assert [text[a:b] for _, a, b in extra] == ["(555) 010-0142"] * 60
+
+
+def test_islands_end_at_white_space():
+    text = "one " * 20 + "x" * 50 + " bob @ " + "y" * 50 + " two" * 20 + " 7"
+    assert [text[a:b].strip() for a, b in pii._islands(text)] == [
+        "x" * 50 + " bob @ " + "y" * 50, "two two two two two two two two 7"]
+
+
 def test_model_adds_nothing_to_texts_without_personal_data(sample_texts):
     found = pii.find_spans(sample_texts, pii.default_model())
     assert sum(bool(base) for base, _ in found) > 10
