@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line, word for word or with a few edits.
 
-A line of at least ``MIN_CHARS`` characters goes when an earlier document holds a
-line within ``MAX_EDITS`` edits of it, or when it stands further up in the same
-document.  Documents are ordered by id.  A shorter line of two words or more, such as
+A line of at least ``MIN_CHARS`` characters goes when a line within ``MAX_EDITS``
+edits of it stands in an earlier document or further up in the same one.  Documents
+are ordered by id.  A shorter line of two words or more, such as
 "Read more", goes when it repeats an earlier one word for word.  Single words,
 brackets and list marks always stay.
 
@@ -160,7 +160,7 @@ def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
             .withColumn("low", F.min("line_id").over(key)).withColumn("high", F.max("line_id").over(key))
             .where("low < high").select("key", "indexed", "line_id"))
     live = write_table(live, "line_entries").distinct().join(firsts, "line_id")
-    live = write_table(live.select("key", "indexed", F.struct("first_doc", "line_id").alias("own")), "line_index")
+    live = write_table(live.select("key", "indexed", F.struct("first", "line_id").alias("own")), "line_index")
 
     heads = write_table(live.groupBy("key", "indexed").agg(F.min("own").alias("head")), "line_heads")
     heads = heads.select("key", (~F.col("indexed")).alias("indexed"), "head")
@@ -176,14 +176,14 @@ def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines removed from the texts, and their number as ``lines_dropped``."""
     lines = _lines(docs, id_col, text_col)
-    firsts = write_table(lines.groupBy("line_id", "long").agg(F.min("doc").alias("first_doc"),
-                                                              F.count(F.lit(1)).alias("n")), "line_firsts")
+    place = F.struct("doc", "at")
+    firsts = write_table(lines.groupBy("line_id", "long").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")),
+                         "line_firsts")
     near = near_repeats(lines.where("long"), firsts.where("long")).withColumn("near", F.lit(True))
     verdicts = write_table(firsts.join(near, "line_id", "left").where("near or n > 1")
-                           .select("line_id", "first_doc", F.coalesce("near", F.lit(False)).alias("near")), "verdicts")
+                           .select("line_id", "first", F.coalesce("near", F.lit(False)).alias("near")), "verdicts")
     found = lines.select("doc", "at", "line_id").join(verdicts, "line_id")
-    found = found.withColumn("first_at", F.min("at").over(Window.partitionBy("doc", "line_id")))
-    drops = write_table(found.where("near or doc > first_doc or at > first_at").groupBy("doc")
+    drops = write_table(found.where(F.col("near") | (place > F.col("first"))).groupBy("doc")
                         .agg(F.collect_set("at").alias("drop")), "line_drops")
 
     own = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc"))

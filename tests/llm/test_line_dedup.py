@@ -59,8 +59,7 @@ def _brute_force(rows):
         for line in dict.fromkeys((text or "").split("\n")):
             if _may_go(line) and line not in [s for _, s in seen]:
                 seen.append((i, line))
-    # Within one document, the order of near-equal lines is not fixed, so the rows below avoid that case.
-    gone = {b for i, b in seen for j, a in seen if j < i and min(len(a), len(b)) >= MIN_CHARS
+    gone = {b for i, (_, b) in enumerate(seen) for _, a in seen[:i] if min(len(a), len(b)) >= MIN_CHARS
             and abs(len(a) - len(b)) <= MAX_EDITS and _distance(a, b) <= MAX_EDITS}
     first = {line: i for i, line in seen}
     for i, text in rows:
@@ -83,6 +82,7 @@ def test_texts_equal_brute_force(make_docs, monkeypatch, hot):
     for i in range(60):
         lines = [_edited(rng, line, rng.choice([0, 0, 1, 2, 3, 4])) for line in rng.sample(base, 4)]
         rows.append((1000 - i, "\n".join([*lines, lines[0], "short", "Log in", ""])))
+    rows += [(100 + i, "\n".join(_edited(rng, line, 1) for _ in range(3))) for i, line in enumerate(base)]
     rows += [(1, None), (2, ""), (3, "\n\n"), (4, "x" * 30_000), (5, "x" * 30_000 + "\nnew line of some length")]
     docs = make_docs(rows, ["1 as line", "2 as at", "3 as doc"])
     got = dedup_lines(docs)
