@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.llm import (decontaminate, exact_dedup, jaccard_join, language_id, line_dedup, packing, pii,
-                          token_store, url_filter, warc)
+                          substring_dedup, token_alignment, token_store, url_filter, warc)
 from dropwise.llm.scratch import scratch_path, ship_package
 from dropwise.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_TEXT = 1
 END_OF_PIECE = 0
 SEQUENCE_TOKENS = 2048
@@ -20,9 +21,9 @@ ALLOWED_SITES = ["org/", "com/fr/"]
 BLOCKED_SITES = ["example.org/es/", "example.org/en/1", "com/de/"]
 
 
-def tokenizer_path() -> str:
-    """The vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,6 +89,17 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents once passages that stand earlier are gone."""
+    found = substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in all documents."""
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), *map(tokenizer_path, ALIGNED_FILES))
+
+
 # The same groups, stated over the whole table.
 EXACT_DUPLICATE_DOCUMENTS_SQL = r"""
 with t as (

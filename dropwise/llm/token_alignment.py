@@ -33,25 +33,26 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropwise.llm.arrays import compress, expand, firsts, ranges
 from dropwise.llm.scratch import write_table
 
 # Text of one block of documents.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 23
 # Text per bucket of the merge; pair totals are far smaller.
 BUCKET_BYTES = 1 << 27
 MIN_BUCKETS = 64
-# Pieces that are encoded in one call.
-PIECES = 2_000
+# Pieces that are encoded as one text, and texts in one call.
+PIECES = 500
+TEXTS = 32
 BLANKS = " \n\t"
 ODD_BLANK = re.compile(rf"[^\S{BLANKS}]")
 PIECE = re.compile(rf"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
@@ -66,6 +67,12 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _lengths(token_bytes: dict[int, bytes]) -> np.ndarray:
+    out = np.zeros(max(token_bytes) + 1, np.int64)
+    out[list(token_bytes)] = [len(b) for b in token_bytes.values()]
+    return out
+
+
 class ByteTokens:
     """Byte-level tokenizer; encodes texts that start with a blank."""
 
@@ -80,6 +87,7 @@ class ByteTokens:
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self.token_bytes = {i: bytes(alphabet[c] for c in token) for token, i in vocabulary.items()
                             if all(c in alphabet for c in token)}
+        self.n_bytes = _lengths(self.token_bytes)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -98,7 +106,8 @@ class PieceTokens:
         self.token_bytes = {
             i: bytes([int(t.id_to_piece(i)[1:-1], 16)]) if t.is_byte(i)
             else t.id_to_piece(i).replace(self.SPACE, " ").encode()
-            for i in range(t.vocab_size()) if not t.is_control(i) and not t.is_unknown(i)}
+            for i in range(t.vocab_size())}
+        self.n_bytes = _lengths(self.token_bytes)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         found = self._tokenizer.encode([t.removeprefix(" ") for t in texts], num_threads=1)
@@ -122,32 +131,38 @@ def pieces(text: str) -> list[str]:
     return [" " + text] if ODD_BLANK.search(text) else PIECE.findall(" " + text)
 
 
-def _ends(tokens, ids: list[int], text: bytes) -> np.ndarray | None:
+def _ends(tokens, ids: np.ndarray, text: bytes) -> np.ndarray | None:
     """Where each token ends, or None if the tokens do not give the text."""
-    parts = [tokens.token_bytes.get(i, b"") for i in ids]
-    return np.cumsum([len(p) for p in parts], dtype=np.int64) if b"".join(parts) == text else None
+    given = b"".join(map(tokens.token_bytes.__getitem__, ids.tolist())) == text
+    return np.cumsum(tokens.n_bytes[ids]) if given else None
+
+
+def _runs(parts: list[str]) -> Iterator[list[str]]:
+    """Pieces to encode together; those with odd or trailing white space stay alone."""
+    for start in range(0, len(parts), PIECES):
+        run = parts[start:start + PIECES]
+        if ODD_BLANK.search("".join(run)) or any(p[-1] in BLANKS for p in run):
+            for plain, own in groupby(run, lambda p: p[-1] not in BLANKS and not ODD_BLANK.search(p)):
+                yield from [list(own)] if plain else ([p] for p in own)
+        else:
+            yield run
 
 
 def encode_pieces(parts: list[str], tokenizers) -> Iterator[tuple]:
     """For runs of pieces: their byte ends, and ids and ends of both sides (None if not given back)."""
-    alone = [len(p) > 1 and (p[-1] in BLANKS or ODD_BLANK.search(p) is not None) or p in BLANKS for p in parts]
-    runs, start = [], 0
-    for i, odd in enumerate([*alone, True]):
-        if odd or i - start == PIECES:
-            runs += [(a, b) for a, b in ((start, i), (i, i + odd)) if a < b <= len(parts)]
-            start = i + odd
-    texts = ["".join(parts[a:b]) for a, b in runs]
-    encoded = [t.encode(texts) for t in tokenizers] if texts else []
-    for (a, b), text, *ids in zip(runs, texts, *encoded):
-        cuts = np.cumsum([len(p.encode()) for p in parts[a:b]])
-        ends = [_ends(t, own, text.encode()) for t, own in zip(tokenizers, ids)]
-        if b - a > 1 and not all(e is not None and np.isin(cuts, e).all() for e in ends):
-            for part in parts[a:b]:
-                single = [t.encode([part])[0] for t in tokenizers]
-                yield np.array([len(part.encode())]), single, [_ends(t, own, part.encode())
-                                                               for t, own in zip(tokenizers, single)]
-        else:
-            yield cuts, ids, ends
+    for runs in batched(_runs(parts), TEXTS):
+        texts = ["".join(run) for run in runs]
+        for run, text, *ids in zip(runs, texts, *(t.encode(texts) for t in tokenizers)):
+            cuts = np.cumsum([len(p.encode()) for p in run])
+            ids = [np.array(own, np.int64) for own in ids]
+            ends = [_ends(t, own, text.encode()) for t, own in zip(tokenizers, ids)]
+            if len(run) == 1 or all(e is not None and (e[np.searchsorted(e, cuts)] == cuts).all() for e in ends):
+                yield cuts, ids, ends
+            else:
+                for part in run:
+                    ids = [np.array(t.encode([part])[0], np.int64) for t in tokenizers]
+                    yield np.array([len(part.encode())]), ids, [_ends(t, own, part.encode())
+                                                                for t, own in zip(tokenizers, ids)]
 
 
 class AlignedPieces:
@@ -170,10 +185,15 @@ class AlignedPieces:
             (np.concatenate([np.asarray(i, np.int64) for i, _ in side] or [np.zeros(0, np.int64)]),
              np.concatenate([e for _, e in side] or [np.zeros(0, np.int64)])) for side in sides)
         # Between two ends of either side lies the overlap of one token of each.
-        overlaps, groups = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
+        overlaps = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        first = firsts(overlaps)
+        overlaps, groups = overlaps[first], overlaps[~first]
         links = (b_ids[np.searchsorted(b_ends, overlaps)] << ID_BITS) | a_ids[np.searchsorted(a_ends, overlaps)]
         self.link_cuts = np.searchsorted(overlaps, cuts, "right")
-        self.pairs, self.links = np.unique(links, return_inverse=True)
+        order = np.argsort(links)
+        first = firsts(links[order])
+        self.pairs, self.links = links[order][first], np.empty(len(links), np.int64)
+        self.links[order] = np.cumsum(first) - 1
         self.counts = np.diff([np.searchsorted(e, cuts, "right") for e in (a_ends, b_ends, groups, overlaps)])
         self.texts = self._group_texts(a_ids, np.searchsorted(groups, a_ends), b_ids,
                                        np.searchsorted(groups, b_ends), cuts, groups)
@@ -181,30 +201,22 @@ class AlignedPieces:
     @staticmethod
     def _group_texts(a_ids, a_groups, b_ids, b_groups, cuts, groups) -> list[str]:
         """Each piece's groups as ``a1,a2|b1;``."""
-        order = np.argsort(np.concatenate([a_groups * 2, b_groups * 2 + 1]), kind="stable")
-        half = np.concatenate([a_groups * 2, b_groups * 2 + 1])[order]
-        last = np.append(half[1:] != half[:-1], True)[:len(half)]
-        marks = np.where(last, half % 2 + 1, 0)
-        words = [str(i) + ",|;"[m] for i, m in zip(np.concatenate([a_ids, b_ids])[order].tolist(), marks.tolist())]
+        half = np.concatenate([a_groups * 2, b_groups * 2 + 1])
+        order = np.argsort(half, kind="stable")
+        half = half[order]
+        last = firsts(half[::-1])[::-1]
+        # What follows an id: the next one, the other side or the next group.
+        n_ids = int(max(a_ids.max(initial=0), b_ids.max(initial=0))) + 1
+        names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(n_ids)], object)
+        words = names[np.concatenate([a_ids, b_ids])[order] + n_ids * np.where(last, half % 2 + 1, 0)].tolist()
         ends = np.searchsorted(half, 2 * np.searchsorted(groups, cuts, "right")).tolist()
         return ["".join(words[x:y]) for x, y in pairwise(ends)]
 
 
-def _compress(*arrays: np.ndarray) -> bytes:
-    """Arrays of one length as a zstd frame."""
-    return zstandard.compress(np.stack(arrays).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _expand(data: bytes, n: int) -> np.ndarray:
-    """The ``n`` arrays of a frame."""
-    raw = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return np.ascontiguousarray(raw.reshape(8, -1).T).view("<i8").reshape(n, -1)
-
-
 def _sum_by(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    starts = np.flatnonzero(firsts(keys))
     return keys[starts], np.add.reduceat(weights[order], starts) if len(starts) else weights[:0]
 
 
@@ -212,7 +224,7 @@ def align_block(texts: list[str | None], tokenizers, buckets: int) -> tuple[dict
     """Columns with each document's numbers, and the block's runs (bucket, pairs, documents)."""
     index: defaultdict[str, int] = defaultdict()
     index.default_factory = index.__len__
-    codes = [np.array([index[p] for p in pieces(t)] if t else [], np.int64) for t in texts]
+    codes = [np.array(list(map(index.__getitem__, pieces(t))) if t else [], np.int64) for t in texts]
     aligned = AlignedPieces(list(index), tokenizers)
     codes = [c if not aligned.lost[c].any() else c[:0] for c in codes]
     found = {name: [int(per_piece[c].sum()) for c in codes] for name, per_piece in zip(COUNTS, aligned.counts)}
@@ -226,8 +238,7 @@ def align_block(texts: list[str | None], tokenizers, buckets: int) -> tuple[dict
                           np.ones(len(docs), np.int64))
     docs, parts = np.divmod(keys, max(len(index), 1))
     n_links = np.diff(aligned.link_cuts)[parts]
-    first = np.repeat(aligned.link_cuts[parts] - (np.cumsum(n_links) - n_links), n_links)
-    pair = aligned.links[first + np.arange(len(first))]
+    pair = aligned.links[ranges(aligned.link_cuts[parts], n_links)]
     keys, times = _sum_by(pair * max(len(texts), 1) + np.repeat(docs, n_links), np.repeat(times, n_links))
     pair, docs = np.divmod(keys, max(len(texts), 1))
 
@@ -237,7 +248,7 @@ def align_block(texts: list[str | None], tokenizers, buckets: int) -> tuple[dict
         own = bucket == number
         which, entries = np.unique(pair[own], return_counts=True)
         _, totals = _sum_by(pair[own], times[own])
-        runs.append((int(number), _compress(aligned.pairs[which], totals, entries), _compress(docs[own], times[own])))
+        runs.append((int(number), compress(aligned.pairs[which], totals, entries), compress(docs[own], times[own])))
     return found, runs
 
 
@@ -272,7 +283,7 @@ def merge_runs(runs: list[np.ndarray]) -> list[np.ndarray]:
     """For each run of (pairs, totals): the sums over all runs, and whether they are the highest of their second id."""
     def sides(number: int) -> Iterator[tuple[int, int, int, int]]:
         side = runs[number][0] >> ID_BITS
-        starts = np.flatnonzero(np.append(True, side[1:] != side[:-1])[:len(side)])
+        starts = np.flatnonzero(firsts(side))
         for start, end in pairwise([*starts.tolist(), len(side)]):
             yield int(side[start]), number, start, end
 
@@ -290,8 +301,8 @@ def merge_runs(runs: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
-    answers = merge_runs([_expand(data, 3)[:2] for data in rows["pairs"]])
-    return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "answers": [_compress(*a) for a in answers]})
+    answers = merge_runs([expand(data, 3)[:2] for data in rows["pairs"]])
+    return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "answers": [compress(*a) for a in answers]})
 
 
 def _contribute(runs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -299,9 +310,9 @@ def _contribute(runs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     found = answers.set_index("bucket")["answers"]
     docs, best, counts = [], [], []
     for run in runs.itertuples():
-        entries = _expand(run.pairs, 3)[2]
-        doc, times = _expand(run.documents, 2)
-        count, is_best = np.repeat(_expand(found[run.bucket], 2), entries, axis=1)
+        entries = expand(run.pairs, 3)[2]
+        doc, times = expand(run.documents, 2)
+        count, is_best = np.repeat(expand(found[run.bucket], 2), entries, axis=1)
         docs.append(doc)
         best.append(times * is_best)
         counts.append(times * count)
