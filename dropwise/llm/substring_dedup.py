@@ -36,12 +36,12 @@ from dropwise.llm.arrays import compress, expand, firsts, ranges
 from dropwise.llm.scratch import write_table
 
 WINDOW = 20
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
 # Counters of a sketch row for each window of the corpus; 8 let one unique window in 70 pass.
 COUNTERS = 8
 DEPTH = 2
 # Counted positions that one owner merges on average.
-OWNER_ROWS = 1 << 22
+OWNER_ROWS = 1 << 21
 # A segment ends before one window in this many, chosen by content.
 SEGMENT_WINDOWS = 32
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
