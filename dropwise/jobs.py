@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -484,18 +485,40 @@ def etl_end_to_end(spark, data_dir) -> DataFrame:
     return run_pipeline(spark, data_dir, _scratch_folder(spark, "etl"))
 
 
+def record_outcomes(spark, inbound_dir: str, output_dir: str | None = None,
+                    run_time: dt.datetime | None = None) -> DataFrame:
+    """Run the whole job over a tree of delivered files; return what became of each record.
+
+    Records count from 1 after the header.  Tables and reports go to ``output_dir``, by
+    default a new folder; clean rows are stamped ``run_time``, by default now.
+    """
+    from dropwise.plans.etl import run_pipeline
+    from dropwise.plans.store import BatchStore
+    from dropwise.sources.delivered_files import stage_delivered_files
+    out = output_dir or _scratch_folder(spark, "etl")
+    run_pipeline(spark, stage_delivered_files(spark, inbound_dir), out, run_time=run_time or dt.datetime.now())
+    store = BatchStore(spark, out)
+    parts = [store.read(f"checked/{feed}").select(F.lit(feed).alias("feed"), "file_name", F.col("line_no").alias(
+        "record_no"), "reject_rule", "loaded") for feed in FEEDS_BY_NAME]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def etl_restart_recovery(spark, data_dir) -> DataFrame:
-    """Run the job in weekly batches, stop it after clean, warehouse and
-    report writes, restart each time, and return the final reports."""
+    """Run the job in batches of drops, stop it within the checks, the loads, the run log
+    and the reports, restart each time, and return the final reports."""
     from dropwise.plans.etl import StopRequested, run_pipeline
     out = _scratch_folder(spark, "etl-restart")
-    for stop in ("clean", "warehouse", "reports", None):
+    stops = ["clean/registrations", "warehouse/product", "run_log", "reports_long"]
+
+    def stop(table):
+        if stops and table == stops[0]:
+            raise StopRequested(stops.pop(0))
+
+    while True:
         try:
-            return run_pipeline(spark, data_dir, out, drops_per_run=40, stop_after=stop,
-                                write_csv=stop is None)
+            return run_pipeline(spark, data_dir, out, drops_per_run=60, after_write=stop)
         except StopRequested:
             continue
-    return run_pipeline(spark, data_dir, out)
 
 
 def report_csv_roundtrip(spark, data_dir) -> DataFrame:

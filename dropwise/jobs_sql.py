@@ -118,21 +118,21 @@ QA_REGISTRATIONS_SQL = CHECKS_CTES + "\nSELECT drop_folder, file_name, line_no,
 QA_INSTANT_GAMES_SQL = CHECKS_CTES + "\nSELECT drop_folder, file_name, line_no, reject_rule, loaded FROM instant_games_checked"
 QA_LOTTERY_SQL = CHECKS_CTES + "\nSELECT drop_folder, file_name, line_no, reject_rule, loaded FROM lottery_checked"
 
-_ALL_CHECKED = " UNION ALL ".join(
+ALL_CHECKED = " UNION ALL ".join(
     f"SELECT drop_folder, file_name, line_no, '{s.feed}' AS feed, reject_rule, loaded FROM {s.feed}_checked"
     for s in FEEDS)
 
 QUALITY_METRICS_SQL = CHECKS_CTES + f"""
 SELECT drop_folder, feed, coalesce(reject_rule, CASE WHEN loaded THEN 'loaded' ELSE 'already_loaded' END) AS outcome,
        count(*)::BIGINT AS rows
-FROM ({_ALL_CHECKED}) GROUP BY ALL"""
+FROM ({ALL_CHECKED}) GROUP BY ALL"""
 
 RUN_LOG_SQL = CHECKS_CTES + "\nSELECT drop_folder, run_no, run_ts FROM run_log"
 
 CHANGED_SINCE_SQL = CHECKS_CTES + f"""
 , marker AS (SELECT run_ts AS m FROM run_log ORDER BY drop_folder DESC LIMIT 1 OFFSET 2)
 SELECT c.feed, c.file_name, c.line_no, r.run_ts AS audittime
-FROM ({_ALL_CHECKED}) c JOIN run_log r USING (drop_folder)
+FROM ({ALL_CHECKED}) c JOIN run_log r USING (drop_folder)
 WHERE c.loaded AND r.run_ts >= (SELECT m FROM marker)"""
 
 RESENT_FILE_REPORT_SQL = CHECKS_CTES + f"""
@@ -145,7 +145,7 @@ SELECT file_name, feed, count(*)::BIGINT AS rows,
             WHEN sum(CASE WHEN loaded THEN 1 ELSE 0 END) > 0
                  AND sum(CASE WHEN reject_rule IS NULL AND NOT loaded THEN 1 ELSE 0 END) > 0 THEN 'partly_new'
             ELSE 'new' END AS status
-FROM ({_ALL_CHECKED}) GROUP BY file_name, feed"""
+FROM ({ALL_CHECKED}) GROUP BY file_name, feed"""
 
 _DISCOUNT_CAT = "list_filter(json_keys(discount), lambda k: k <> 'type')[1]"
 

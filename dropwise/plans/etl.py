@@ -1,38 +1,39 @@
 """The end-to-end job: delivered files to checks, clean tables, the
 warehouse and the ten period reports, restartable at any point.
 
-Store layout under ``output_dir``::
-
-    manifest/                      per-file status, one partition per drop
-    quarantine/<feed>/             rejected rows with reject_rule, per drop
-    clean/<feed>/                  loaded rows with audittime, per drop
-    warehouse/<table>/             the seven tables, one partition per loading drop
-    reports/<report>.csv           wide reports over all committed drops
-    reports_long/                  the same reports in long form
+Tables below ``output_dir``; all but the manifest have one folder per batch (see
+:mod:`dropwise.plans.store`)::
+
+    manifest/                      status of every delivered file
+    checked/<feed>/                every row with its reject_rule and whether it was loaded
+    quarantine/<feed>/             rejected rows with reject_rule
+    clean/<feed>/                  loaded rows with audittime
+    warehouse/<table>/             the seven tables, each row with its loading drop
+    reports_long/                  the ten reports in long form
+    reports/<report>.csv           the same as wide files
     run_log/                       one marker per completed drop
 
-A run takes the drops that have no run-log marker, in batches of
-``drops_per_run``.  For each batch it writes quarantine and clean
-partitions (dynamic partition overwrite, so a retry replaces exactly its
-own partial output), loads the batch into the warehouse incrementally (new
-members get ids after the stored maximum), rewrites the reports, and writes
-the run-log markers last.  Rows of drops without a marker are never
-read as history, so a stop anywhere leaves nothing that a restart would
-double.  Audit stamps come from the drop's arrival time, not the clock, so
-a restarted run stamps exactly as an uninterrupted one.
+A run takes the drops that have no marker, in batches of ``drops_per_run``.  Each
+batch is checked against the committed rows and loaded into the warehouse
+incrementally: new members get ids after the stored maximum.  Its run-log markers come
+last.  Reports follow once all drops are loaded.  Audit stamps are the drop's arrival
+time, or the run time if one is given, so a restarted run stamps as an uninterrupted one.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.functions.timefmt import DEFAULT_ZONE
-from dropwise.operators import reports
+from dropwise.operators import reports, views
+from dropwise.operators import warehouse as wh
 from dropwise.operators.warehouse import BOOKING_COLUMNS, CUSTOMER_COLUMNS, TICKET_COLUMNS
 from dropwise.plans.state import WarehouseState
+from dropwise.plans.store import BatchStore
 from dropwise.sources.feeds import FEEDS
 from dropwise.sources.tables import Inputs, load_inputs
 
@@ -58,26 +59,11 @@ TABLE_COLUMNS = {
     "ticket": TICKET_COLUMNS,
     "booking": BOOKING_COLUMNS,
 }
+WRONG_FIELD_COUNT = "wrong_field_count"
 
 
 class StopRequested(RuntimeError):
-    """Raised by the test hook to simulate a job stopped after a write."""
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
-    """Overwrite ``path``; with a partition column, only the partitions
-    present in ``df`` are replaced."""
-    writer = df.write.mode("overwrite")
-    if partition:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
-    writer.parquet(path)
+    """Raised by a caller's hook to stop the job after a write."""
 
 
 def long_reports(billing: DataFrame, activity: DataFrame, checkout: DataFrame) -> DataFrame:
@@ -106,179 +92,128 @@ def long_reports(billing: DataFrame, activity: DataFrame, checkout: DataFrame) -
     return out
 
 
-def _files_by_drop(state: WarehouseState) -> DataFrame:
+def warehouse_reports(tables: dict[str, DataFrame]) -> DataFrame:
+    """The ten reports in long form over a set of warehouse tables."""
+    return long_reports(views.billing_view(tables["booking"], tables["ticket"], tables["product"]),
+                        views.daily_activity(tables["login"], tables["customer"]),
+                        views.checkout_view(tables["booking"], tables["ticket"], tables["customer"]))
+
+
+def write_report_files(cells: DataFrame, folder: str) -> None:
+    """One wide CSV report per name, from stored cells."""
+    for name, _, dim in REPORTS:
+        own = cells.where(F.col("report") == name).select(
+            F.col("member").alias(dim), "period", F.coalesce("value", F.lit(0.0)).alias("value"))
+        reports.write_report_csv(own, dim, "period", "value", folder, name, one_file=dim != "customer_id")
+
+
+def _files_by_drop(manifest: DataFrame) -> DataFrame:
     """A hash of the names of each drop's accepted files."""
-    return (state.manifest.where("accepted").groupBy("drop_folder")
-            .agg(F.bit_xor(F.xxhash64("file_name")).alias("files")))
+    return manifest.where("accepted").groupBy("drop_folder").agg(F.bit_xor(F.xxhash64("file_name")).alias("files"))
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, output_dir: str, zone: str = DEFAULT_ZONE,
-                 drops_per_run: int | None = None, stop_after: str | None = None,
-                 write_csv: bool = True) -> DataFrame:
+def run_pipeline(spark: SparkSession, data: str | Inputs, output_dir: str, zone: str = DEFAULT_ZONE,
+                 run_time: dt.datetime | None = None, drops_per_run: int | None = None,
+                 after_write: Callable[[str], None] | None = None, write_csv: bool = True) -> DataFrame:
     """Process every pending drop; return the long-form reports.
 
-    ``stop_after`` names a write ('clean', 'warehouse', 'reports') after
-    which the first batch stops, to test restarts.
+    ``data`` is a folder of delivered tables or their :class:`Inputs`.  ``after_write``
+    is called with the name of each table after its rows were stored.
     """
-    inputs = load_inputs(spark, data_dir)
+    inputs = load_inputs(spark, data) if isinstance(data, str) else data
     full = WarehouseState(inputs, zone)
-    log_path = os.path.join(output_dir, "run_log")
-    done: set = set()
-    if _exists(spark, log_path):
-        # A drop that received files after it was processed is processed again,
-        # and so are the drops after it, whose checks depend on its rows.
-        known = {r["drop_folder"]: r["files"] for r in spark.read.parquet(log_path).collect()}
-        changed = [r["drop_folder"] for r in _files_by_drop(full).collect()
-                   if r["drop_folder"] in known and known[r["drop_folder"]] != r["files"]]
-        done = {drop for drop in known if not changed or drop < min(changed)}
+    store = BatchStore(spark, output_dir, after_write)
+    store.replace(full.manifest, "manifest")
     # One row per weekly drop: a short list on the driver.
-    markers = full.run_log.orderBy("drop_folder").collect()
-    pending = [r for r in markers if r["drop_folder"] not in done]
-    _write(full.manifest, os.path.join(output_dir, "manifest"), "drop_folder")
+    log = full.run_log.join(_files_by_drop(full.manifest), "drop_folder").orderBy("drop_folder").collect()
+    # The first drop that has new files since it was processed, or got its first ones late.
+    known = {drop: marker["files"] for drop, marker in store.markers.items()}
+    store.forget_from(min((r["drop_folder"] for r in log if r["files"] != known.get(r["drop_folder"])), default=None))
+    pending = [r for r in log if r["drop_folder"] not in store.markers]
     step = drops_per_run or max(len(pending), 1)
     for start in range(0, len(pending), step):
-        batch = pending[start:start + step]
-        _run_batch(spark, inputs, full, output_dir, zone, batch, done, stop_after, write_csv)
-        done |= {r["drop_folder"] for r in batch}
-        stop_after = None
-    return spark.read.parquet(os.path.join(output_dir, "reports_long"))
-
-
-def _run_batch(spark, inputs: Inputs, full: WarehouseState, output_dir: str, zone: str, batch: list,
-               done: set, stop_after: str | None, write_csv: bool) -> None:
-    names = [r["drop_folder"] for r in batch]
-    done_list = sorted(done)
-    history = {}
-    for spec in FEEDS:
-        path = os.path.join(output_dir, "clean", spec.feed)
-        if done_list and _exists(spark, path):
-            history[spec.feed] = (spark.read.parquet(path).where(F.col("drop_folder").isin(done_list))
-                                  .select(*spec.columns))
+        _run_batch(store, inputs, full, zone, pending[start:start + step], store.last_batch + 1, run_time)
+    return _current_reports(store, write_csv)
+
+
+def _current_reports(store: BatchStore, write_csv: bool) -> DataFrame:
+    """Reports over all loaded drops, written unless the last batch already has them."""
+    batch = store.last_batch
+    if not batch:
+        return store.spark.createDataFrame([], "report string, member string, period string, value double")
+    done = f"reports_done/batch={batch}/csv={write_csv}"
+    if not store.exists(f"{done}/_SUCCESS"):
+        cells = store.write(warehouse_reports({t: store.read(f"warehouse/{t}") for t in TABLE_COLUMNS}),
+                            "reports_long", batch)
+        if write_csv:
+            write_report_files(cells, f"{store.folder}/reports")
+        store.spark.range(1).write.mode("overwrite").parquet(f"{store.folder}/{done}")
+    return store.spark.read.parquet(f"{store.folder}/reports_long/batch={batch}")
+
+
+def _run_batch(store: BatchStore, inputs: Inputs, full: WarehouseState, zone: str, drops: list, batch: int,
+               run_time: dt.datetime | None) -> None:
+    names = [r["drop_folder"] for r in drops]
+    files = full.manifest.where("accepted").where(F.col("drop_folder").isin(names)).select("file_name", "drop_folder")
+    history = {s.feed: rows.select(*s.columns) for s in FEEDS
+               if (rows := store.read(f"clean/{s.feed}")) is not None}
     # Check only this batch's drops against the committed history.
-    in_batch = {f: rows.join(full.manifest.where(F.col("drop_folder").isin(names))
-                             .select("file_name").distinct(), "file_name", "left_semi")
-                for f, rows in inputs.feeds.items()}
-    step_inputs = Inputs(drop_files=inputs.drop_files, feeds=in_batch)
-    state = WarehouseState(step_inputs, zone, history)
-    staging = os.path.join(output_dir, "staging", names[0].replace("/", "_"))
-    stamps = state.run_log.select("drop_folder", F.col("run_ts").alias("audittime"))
+    in_batch = {f: rows.join(files.select("file_name"), "file_name", "left_semi") for f, rows in inputs.feeds.items()}
+    state = WarehouseState(Inputs(drop_files=inputs.drop_files, feeds=in_batch), zone, history)
+    markers = store.spark.createDataFrame([(r["drop_folder"], r["run_no"], run_time or r["run_ts"], r["files"])
+                                           for r in drops], "drop_folder string, run_no long, run_ts timestamp_ntz, "
+                                                            "files long")
+    stamps = markers.select("drop_folder", F.col("run_ts").alias("audittime"))
+    loaded = {}
     for spec in FEEDS:
-        checked = _write_and_read(spark, state.checked(spec.feed), os.path.join(staging, "checked", spec.feed))
-        _write(checked.where(F.col("reject_rule").isNotNull()).select(
-            "drop_folder", "file_name", "line_no", *spec.columns, "reject_rule"),
-            os.path.join(output_dir, "quarantine", spec.feed), "drop_folder")
-        # The check reads the clean store as history, so the batch is staged
-        # first and then copied in: no plan overwrites a table it reads.
-        _write(checked.where("loaded").join(stamps, "drop_folder", "left").select(
-            "drop_folder", "file_name", "line_no", *spec.columns, "audittime"),
-            os.path.join(staging, spec.feed))
-        _write(spark.read.parquet(os.path.join(staging, spec.feed)),
-               os.path.join(output_dir, "clean", spec.feed), "drop_folder")
-    if stop_after == "clean":
-        raise StopRequested("clean")
-    committed = sorted(set(done) | set(names))
-    load_warehouse_increment(spark, output_dir, names, sorted(done), zone)
-    if stop_after == "warehouse":
-        raise StopRequested("warehouse")
-    stored = {t: spark.read.parquet(os.path.join(output_dir, "warehouse", t))
-              .where(F.col("drop_folder").isin(committed)) for t in TABLE_COLUMNS}
-    from dropwise.operators import views
-    billing = views.billing_view(stored["booking"], stored["ticket"], stored["product"])
-    activity = views.daily_activity(stored["login"], stored["customer"])
-    checkout = views.checkout_view(stored["booking"], stored["ticket"], stored["customer"])
-    longs = long_reports(billing, activity, checkout)
-    _write(longs, os.path.join(output_dir, "reports_long"))
-    if write_csv:
-        folder = os.path.join(output_dir, "reports")
-        stored_long = spark.read.parquet(os.path.join(output_dir, "reports_long"))
-        for name, _, dim in REPORTS:
-            rep = stored_long.where(F.col("report") == name)
-            reports.write_report_csv(
-                rep.select(F.col("member").alias(dim), "period", F.coalesce("value", F.lit(0.0)).alias("value")),
-                dim, "period", "value", folder, name, one_file=dim != "customer_id")
-    if stop_after == "reports":
-        raise StopRequested("reports")
-    marks = spark.createDataFrame([(r["drop_folder"], r["run_no"], r["run_ts"]) for r in batch],
-                                  "drop_folder string, run_no long, run_ts timestamp_ntz")
-    _write(marks.join(_files_by_drop(full), "drop_folder"), os.path.join(output_dir, "run_log"), "drop_folder")
-
-
-def _append_partitions(spark, df: DataFrame, table_path: str, staging_path: str) -> DataFrame:
-    """Stage ``df`` and copy it into the drop partitions of ``table_path``.
-
-    The staging copy keeps plans that read the table from overwriting it.
-    """
-    _write(df, staging_path)
-    staged = spark.read.parquet(staging_path)
-    _write(staged, table_path, "drop_folder")
-    return staged
-
-
-def load_warehouse_increment(spark: SparkSession, output_dir: str, batch_drops: list, committed: list,
+        columns = ["drop_folder", "file_name", "line_no", *spec.columns]
+        rows = state.checked(spec.feed).select(*columns, "reject_rule", "loaded")
+        if inputs.malformed:
+            rows = rows.unionByName(inputs.malformed[spec.feed].join(files, "file_name").select(
+                *columns, F.lit(WRONG_FIELD_COUNT).alias("reject_rule"), F.lit(False).alias("loaded")))
+        checked = store.write(rows, f"checked/{spec.feed}", batch)
+        store.write(checked.where(F.col("reject_rule").isNotNull()).drop("loaded"), f"quarantine/{spec.feed}", batch)
+        loaded[spec.feed] = store.write(checked.where("loaded").join(stamps, "drop_folder").select(
+            *columns, "audittime"), f"clean/{spec.feed}", batch)
+    load_warehouse_increment(store, loaded, batch, zone)
+    store.commit(markers, batch)
+
+
+def load_warehouse_increment(store: BatchStore, loaded: dict[str, DataFrame], batch: int,
                              zone: str = DEFAULT_ZONE) -> None:
-    """Load one batch of drops into the warehouse tables.
+    """Load one batch's clean rows into the warehouse tables.
 
-    Only the batch's clean rows are read in full; stored tables contribute
-    their keys (anti-joins) and their maximum ids (one number each).  New
-    rows land in the batch's drop partitions, so a retry replaces exactly
-    them and rows of uncommitted drops are never read.
+    Stored tables contribute only their keys (anti-joins) and their maximum ids
+    (one number each).
     """
-    from dropwise.operators import warehouse as wh
-
-    def stored(table):
-        path = os.path.join(output_dir, "warehouse", table)
-        if committed and _exists(spark, path):
-            return spark.read.parquet(path).where(F.col("drop_folder").isin(committed))
-        return None
-
-    def max_id(df):
-        return (df.agg(F.max("id")).first()[0] or 0) if df is not None else 0
-
-    tag = batch_drops[0].replace("/", "_")
-    stage = os.path.join(output_dir, "staging", "warehouse", tag)
+    old = {t: store.read(f"warehouse/{t}") for t in ("customer", "registration", "product", "discount", "ticket")}
 
-    def table(name):
-        return os.path.join(output_dir, "warehouse", name)
+    def write(df: DataFrame, table: str) -> DataFrame:
+        return store.write(df.select(*TABLE_COLUMNS[table], "drop_folder"), f"warehouse/{table}", batch)
 
-    loaded = {spec.feed: spark.read.parquet(os.path.join(output_dir, "clean", spec.feed))
-              .where(F.col("drop_folder").isin(batch_drops)) for spec in FEEDS}
+    def unknown(df: DataFrame, table: str, **keys: str) -> DataFrame:
+        """Rows whose keys the stored table lacks; ``keys`` maps columns to the table's."""
+        if old[table] is None:
+            return df
+        return df.join(old[table].select(*(F.col(theirs).alias(own) for own, theirs in keys.items())), [*keys],
+                       "left_anti")
 
-    customer, _ = wh.build_customer(loaded["registrations"])
-    old_customer = stored("customer")
-    if old_customer is not None:
-        customer = customer.join(old_customer.select("id"), "id", "left_anti")
-    _append_partitions(spark, customer.select(*TABLE_COLUMNS["customer"], "drop_folder"), table("customer"),
-                       os.path.join(stage, "customer"))
+    def max_id(table: str) -> int:
+        return (old[table].agg(F.max("id")).first()[0] or 0) if old[table] is not None else 0
 
-    _append_partitions(spark, wh.build_login(loaded["logins"]), table("login"), os.path.join(stage, "login"))
-    registration = wh.build_registration(loaded["registrations"], max_id(stored("registration")))
-    _append_partitions(spark, registration, table("registration"), os.path.join(stage, "registration"))
+    write(unknown(wh.build_customer(loaded["registrations"])[0], "customer", id="id"), "customer")
+    write(wh.build_login(loaded["logins"]), "login")
+    write(wh.build_registration(loaded["registrations"], max_id("registration")), "registration")
 
     members = wh.dimension_members(loaded["lottery"], loaded["instant_games"])
-    old_product, old_discount = stored("product"), stored("discount")
-    products = members.where(F.col("kind") == "product")
-    if old_product is not None:
-        products = products.join(old_product.select("name", "type"), ["name", "type"], "left_anti")
-    texts = members.where(F.col("kind") == "discount")
-    if old_discount is not None:
-        texts = texts.join(old_discount.select(F.col("discount").alias("name")), "name", "left_anti")
-    new_product = _append_partitions(spark, wh.build_product(products, max_id(old_product)), table("product"),
-                                     os.path.join(stage, "product"))
-    new_discount = _append_partitions(spark, wh.build_discount(texts, max_id(old_discount)),
-                                      table("discount"), os.path.join(stage, "discount"))
-    all_product = new_product if old_product is None else old_product.unionByName(new_product)
-    all_discount = new_discount if old_discount is None else old_discount.unionByName(new_discount)
+    products = unknown(members.where(F.col("kind") == "product"), "product", name="name", type="type")
+    texts = unknown(members.where(F.col("kind") == "discount"), "discount", name="discount")
+    product = write(wh.build_product(products, max_id("product")), "product")
+    discount = write(wh.build_discount(texts, max_id("discount")), "discount")
+    if old["product"] is not None:
+        product, discount = old["product"].unionByName(product), old["discount"].unionByName(discount)
 
     creating, _ = wh.split_ticket_lines(wh.purchase_lines(loaded["lottery"], loaded["instant_games"], zone))
-    old_ticket = stored("ticket")
-    if old_ticket is not None:
-        creating = creating.join(old_ticket.select(F.col("id").alias("key")), "key", "left_anti")
-    staged_lines = _write_and_read(spark, creating, os.path.join(stage, "creating_lines"))
-    ticket = wh.build_ticket(staged_lines, all_product, all_discount)
-    _append_partitions(spark, ticket, table("ticket"), os.path.join(stage, "ticket"))
-    _append_partitions(spark, wh.build_booking(staged_lines), table("booking"), os.path.join(stage, "booking"))
-
-
-def _write_and_read(spark, df: DataFrame, path: str) -> DataFrame:
-    _write(df, path)
-    return spark.read.parquet(path)
+    lines = store.write(unknown(creating, "ticket", key="id"), "ticket_lines", batch)
+    write(wh.build_ticket(lines, product, discount), "ticket")
+    write(wh.build_booking(lines), "booking")

@@ -109,45 +109,59 @@ GROUP BY m.drop_folder
 """
 
 
-def scan_drop_folder(spark, root: str, base: str | None = None):
+def relative_name(path, root: str):
+    """Name of a file below the parent of ``root``, from the path in a row's file metadata.
+
+    The metadata hold a URI, in which all but plus signs may be escaped.
+    """
+    import os
+
+    plain = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(F.regexp_replace(plain, r"^[a-z]+:/*", "/"),
+                             os.path.dirname(root.rstrip("/")).rstrip("/") + "/", -1)
+
+
+# Most that is read of a file to find its first line, and files read at a time.
+HEADER_BYTES = 1 << 16
+READERS = 16
+
+
+def scan_drop_folder(spark, root: str):
     """Rows like ``drop_files`` for the files delivered under ``root``.
 
-    file_name is the path relative to ``base`` (default: the parent of
-    ``root``, so names read ``inbound/<date>/<file>``), drop_folder its
-    folder, received_at the modification time, size_bytes the length and
-    header_line the file's first line (null for an empty file).  Only file
-    metadata and the first line of each file are read: the listing comes
-    from the file system (paths, sizes and times reach the driver, not
-    contents; zero-byte files are kept), and the first line is the earliest
-    line of each file's first split.
+    file_name is the path relative to the parent of ``root``, so names read
+    ``inbound/<date>/<file>``, drop_folder its folder, received_at the
+    modification time, size_bytes the length, header_line the file's first line
+    (null for an empty file) and path where it can be read.  The file system lists
+    the files, and only the first bytes of each are read, so a byte-order mark
+    stays visible and large files cost no more than small ones.
     """
     import datetime as dt
     import os
+    from concurrent.futures import ThreadPoolExecutor
 
     root = root.rstrip("/")
-    prefix = (base or os.path.dirname(root)).rstrip("/") + "/"
+    prefix = os.path.dirname(root).rstrip("/") + "/"
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        found.append((st.getPath().toUri().toString(), st.getLen(),
-                      dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
-                      .replace(tzinfo=None)))
-    listing = spark.createDataFrame(found, "path string, size_bytes long, received_at timestamp_ntz")
-    lines = (spark.read.option("recursiveFileLookup", "true").text(root)
-             .select("value", F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_block_start").alias("_start"),
-                     F.monotonically_increasing_id().alias("_pos"))
-             .where(F.col("_start") == 0)
-             .groupBy("path").agg(F.min_by("value", "_pos").alias("header_line")))
-    def relative(df):
-        # Both sources give URIs of the same files, spelled differently.
-        path = F.regexp_replace(F.url_decode(F.col("path")), r"^[a-z]+:/*", "/")
-        return df.withColumn("file_name", F.substring_index(path, prefix, -1)).drop("path")
-
-    joined = relative(listing).join(relative(lines), "file_name", "left")
-    return joined.select("file_name", F.regexp_extract("file_name", r"^(.*)/[^/]*$", 1).alias("drop_folder"),
-                         "received_at", "size_bytes", "header_line")
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses, listing = [], fs.listFiles(folder, True)
+    while listing.hasNext():
+        statuses.append(listing.next())
+
+    def describe(status):
+        stream, line = fs.open(status.getPath()), jvm.org.apache.hadoop.io.Text()
+        try:
+            found = jvm.org.apache.hadoop.util.LineReader(stream, b"\n").readLine(line, HEADER_BYTES, HEADER_BYTES)
+        finally:
+            stream.close()
+        received = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+        return (status.getPath().toString(), status.getLen(), received.replace(tzinfo=None),
+                bytes(line.copyBytes()).decode("latin-1") if found else None)
+
+    with ThreadPoolExecutor(READERS) as pool:
+        rows = list(pool.map(describe, statuses))
+    files = spark.createDataFrame(rows, "path string, size_bytes long, received_at timestamp_ntz, header_line string")
+    files = files.withColumn("file_name", F.substring_index("path", prefix, -1))
+    return files.select("file_name", F.regexp_extract("file_name", r"^(.*)/[^/]*$", 1).alias("drop_folder"),
+                        "received_at", "size_bytes", "header_line", "path")

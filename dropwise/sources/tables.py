@@ -37,6 +37,8 @@ class Inputs:
     corrections: DataFrame | None = None
     quarantine_reviews: DataFrame | None = None
     master_changes: DataFrame | None = None
+    # Feed name -> records with a wrong number of fields; only delivered files have them.
+    malformed: dict | None = None
 
     @property
     def spark(self) -> SparkSession:

@@ -4,10 +4,12 @@ uninterrupted run ends."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dropwise import jobs
-from dropwise.plans.etl import StopRequested, run_pipeline
+from dropwise.plans.etl import TABLE_COLUMNS, StopRequested, run_pipeline
+from dropwise.plans.store import BatchStore
 from helpers import data_dir
 
 
@@ -15,33 +17,31 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_restart_and_rerun(spark):
-    src = data_dir("sf0.001")
-    straight = tempfile.mkdtemp(prefix="dropwise-etl-")
+def test_restart_and_rerun(spark, tmp_path):
+    src, straight, restarted = data_dir("sf0.001"), str(tmp_path / "straight"), str(tmp_path / "restarted")
     expected = _rows(run_pipeline(spark, src, straight, write_csv=False))
-    clean_before = spark.read.parquet(os.path.join(straight, "clean", "logins")).count()
+    tables = [f"clean/{f}" for f in ("logins", "registrations", "instant_games", "lottery")]
+    tables += [f"warehouse/{t}" for t in TABLE_COLUMNS]
+    stored = {t: _rows(BatchStore(spark, straight).read(t)) for t in tables}
     # Running a finished job again changes nothing.
-    assert _rows(run_pipeline(spark, src, straight, write_csv=False)) == expected
-    assert spark.read.parquet(os.path.join(straight, "clean", "logins")).count() == clean_before
-
-    restarted = tempfile.mkdtemp(prefix="dropwise-etl-")
-    for stop in ("clean", "warehouse", "reports"):
-        try:
-            run_pipeline(spark, src, restarted, drops_per_run=30, stop_after=stop, write_csv=False)
-        except StopRequested:
-            pass
-    got = _rows(run_pipeline(spark, src, restarted, drops_per_run=30, write_csv=False))
-    assert got == expected
-    for feed in ("logins", "registrations", "instant_games", "lottery"):
-        a = spark.read.parquet(os.path.join(straight, "clean", feed))
-        b = spark.read.parquet(os.path.join(restarted, "clean", feed))
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    # Loaded in one batch or in several, the warehouse holds the same rows
-    # with the same ids.
-    for table in ("customer", "registration", "product", "discount", "ticket", "booking", "login"):
-        a = spark.read.parquet(os.path.join(straight, "warehouse", table))
-        b = spark.read.parquet(os.path.join(restarted, "warehouse", table))
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+    writes = []
+    assert _rows(run_pipeline(spark, src, straight, write_csv=False, after_write=writes.append)) == expected
+    assert writes == ["manifest"]
+
+    stops = ["clean/logins", "warehouse/ticket", "run_log", "reports_long"]
+
+    def stop(table):
+        if stops and table == stops[0]:
+            raise StopRequested(stops.pop(0))
+
+    while stops:
+        with pytest.raises(StopRequested):
+            run_pipeline(spark, src, restarted, drops_per_run=60, after_write=stop, write_csv=False)
+    assert _rows(run_pipeline(spark, src, restarted, drops_per_run=60, write_csv=False)) == expected
+    # Loaded in one batch or in several, all tables hold the same rows with the same ids.
+    store = BatchStore(spark, restarted)
+    for table in tables:
+        assert _rows(store.read(table)) == stored[table], table
     log = spark.read.parquet(os.path.join(restarted, "run_log"))
     assert log.count() == log.select("drop_folder").distinct().count()
 

@@ -1,6 +1,7 @@
 """Jobs of one session see files that changed between them."""
 
 import shutil
+from pathlib import Path
 
 from helpers import data_dir
 
@@ -9,7 +10,9 @@ from dropwise import jobs
 
 def test_jobs_read_replaced_tables(spark, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(data_dir("sf0.001"), folder)
+    folder.mkdir()
+    for path in Path(data_dir("sf0.001")).glob("*.parquet"):
+        shutil.copyfile(path, folder / path.name)
     before = jobs.quality_metrics(spark, str(folder)).count()
     files = spark.read.parquet(str(folder / "drop_files.parquet")).orderBy("file_name").limit(20).toPandas()
     (folder / "drop_files.parquet").unlink()
