@@ -471,6 +471,17 @@ def quarantine_release(spark, data_dir, snapshot_dir: str | None = None,
     return decisions
 
 
+def reports_after_manual_changes(spark, data_dir, snapshot_dir: str | None = None,
+                                 released_at: dt.datetime | None = None) -> DataFrame:
+    """Every cell of the ten reports before and after reviews, corrections and master-data changes.
+
+    The changed tables and reports are stored in ``snapshot_dir``, by default a new folder.
+    """
+    from dropwise.plans.restatement import restate_reports
+    return restate_reports(_state(spark, data_dir), snapshot_dir or _scratch_folder(spark, "restated"),
+                           released_at or dt.datetime.now())
+
+
 # -- end-to-end -----------------------------------------------------------
 
 def _scratch_folder(spark, name: str) -> str:

@@ -94,10 +94,9 @@ def dimension_members(loaded_lottery: DataFrame, loaded_instant: DataFrame) -> D
                                 F.lit("lottery_game").alias("type"), "drop_folder")
     ins = loaded_instant.select(F.lit("product").alias("kind"), F.lower("gamename").alias("name"),
                                 F.lit("instant_game").alias("type"), "drop_folder")
-    disc = (loaded_lottery.select(F.lit("discount").alias("kind"), present_or_null("discount").alias("name"),
-                                  F.lit(None).cast("string").alias("type"), "drop_folder")
-            .where(F.col("name").isNotNull()))
-    members = (lot.unionByName(ins).unionByName(disc)
+    disc = loaded_lottery.select(F.lit("discount").alias("kind"), present_or_null("discount").alias("name"),
+                                 F.lit(None).cast("string").alias("type"), "drop_folder")
+    members = (lot.unionByName(ins).unionByName(disc).where(F.col("name").isNotNull())
                .groupBy("kind", "name", "type").agg(F.min("drop_folder").alias("drop_folder")))
     return cut_lineage(members)
 
