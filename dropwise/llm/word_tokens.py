@@ -15,8 +15,8 @@ from functools import lru_cache
 import numpy as np
 
 PROBES = ("Several plain words, then 12 numbers.", "it's  a\n\ntest\n of gaps", "Été İ ΣΣ é")
-# Cached words before the cache starts anew; about 50 MB.
-MAX_WORDS = 200_000
+# Words of one generation of the cache; about 75 MB.  Two are kept.
+MAX_WORDS = 300_000
 ID_BYTES = 4
 
 
@@ -49,6 +49,7 @@ class TextEncoder:
         self._ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._cache: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._by_word = all(self._encode([p])[0] == b"".join(self._encode(_words(p))) for p in PROBES)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -57,8 +58,10 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Cache new words.  Plain ones are encoded as one text, which is cut at the ends of words."""
-        plain = [(w, n) for w in words if (n := _tokens_that_end(w))]
-        rest = [w for w in words if not _tokens_that_end(w)]
+        plain, rest = [], []
+        for word in words:
+            n = _tokens_that_end(word)
+            plain.append((word, n)) if n else rest.append(word)
         for a in range(0, len(plain), WORDS):
             own, counts = zip(*plain[a:a + WORDS])
             ids = self._encode([" ".join(own)])[0]
@@ -77,11 +80,14 @@ class TextEncoder:
                 yield from self._encode([t or "" for t in texts[a:a + TEXTS]])
                 continue
             if len(self._cache) > MAX_WORDS:
-                self._cache.clear()
+                # Words that are still in use return from the older generation.
+                self._cache, self._older = {}, self._cache
             parts = [_words(t or "") for t in texts[a:a + TEXTS]]
-            self._learn([w for w in set().union(*parts) if w not in self._cache])
+            new = set().union(*parts).difference(self._cache)
+            self._cache.update((w, self._older[w]) for w in new if w in self._older)
+            self._learn([w for w in new if w not in self._older])
             for words in parts:
-                yield b"".join([self._cache[w] for w in words])
+                yield b"".join(map(self._cache.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
