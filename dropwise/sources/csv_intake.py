@@ -1,36 +1,14 @@
-"""Reading delivered feed files: ';'-separated Latin-1 text with a header.
+"""Writing feed rows as delivered files: ';'-separated Latin-1 text with a header.
 
-Every column is read as text with the feed's fixed schema (no inference);
-blank lines are skipped, an empty field reads as null and every other value
-comes back exactly (white space, case, umlauts, JSON quotes).  Rows with
-too few or too many fields are kept and flagged with their file, never
-dropped.  All files of a feed are read in one scan.
+:mod:`dropwise.sources.delivered_files` reads such files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from dropwise.sources.feeds import FeedSpec
 
-CSV_OPTIONS = {
-    "sep": ";", "header": "true", "encoding": "ISO-8859-1", "quote": '"', "escape": '"',
-    "mode": "PERMISSIVE", "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-}
-
-
-def read_feed_files(spark: SparkSession, paths, spec: FeedSpec) -> DataFrame:
-    """Rows of the feed's files: file path, the feed columns and a
-    ``malformed`` flag for rows whose field count differs from the header."""
-    schema = T.StructType(spec.schema.fields + [T.StructField("_corrupt", T.StringType(), True)])
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("columnNameOfCorruptRecord", "_corrupt")
-    df = reader.csv(paths)
-    return df.select(F.col("_metadata.file_path").alias("path"), *spec.columns,
-                     F.col("_corrupt").isNotNull().alias("malformed"))
-
 
 def write_feed_files(rows: DataFrame, spec: FeedSpec, folder: str) -> None:
     """Write feed rows as one Latin-1 file per ``file_name`` partition, in
@@ -39,6 +17,6 @@ def write_feed_files(rows: DataFrame, spec: FeedSpec, folder: str) -> None:
     (rows.repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .select("file_name", *spec.columns)
      .write.mode("overwrite").partitionBy("file_name")
-     .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "multiLine")})
-     .option("emptyValue", "").option("nullValue", "")
+     .options(sep=";", header=True, encoding="ISO-8859-1", quote='"', escape='"', emptyValue="", nullValue="",
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(folder))
