@@ -6,15 +6,15 @@ though not all are listed: the result is each text's connected component.
 
 Rare shingles come first in a fixed order of all shingles.  Similar sets then
 share a shingle within the first quarter or so of their own, so only these
-prefixes are indexed, by shingle, and only light entries move.  The work that
-sets have in common is skipped in two ways:
+prefixes are indexed, by shingle, and only light entries move.  An entry's position
+and set size bound the overlap that it can still reach, which rules out most pairs
+of a list.
 
-* In an index list, an entry's position and set size bound the overlap it can
-  still reach, so lists are cut to the entries that can link to their head.
-* Answers of similar sets are derived from each other.  First each entry is
-  compared with the head of its list only.  Where all of a list then belongs to
-  one component, as in groups of thousands of near copies, nothing is left to
-  ask.  Only in the other lists are entries of different components compared.
+Links found for one set spare its near copies the same comparisons.  Each set is
+first compared with one other only, the smallest that it may link to, which joins
+groups of thousands of near copies.  A list whose sets are all in one component by
+then has nothing left to ask.  In the others, sets are compared with the list's
+smallest one, and last with each other, always across components only.
 
 The order comes from frequencies counted within input partitions.  It affects
 the speed alone: any order that all texts share gives the same links.
@@ -146,18 +146,28 @@ def _may_link(x: str, y: str) -> Column:
 
 
 def _shared_lists(index: DataFrame) -> DataFrame:
-    """Entries of the shingles that several sets have, with the list's ``head``, its smallest set.
+    """Entries of the shingles that several sets have, with the entry of the list's ``head``, its smallest set.
 
     Heads are found before the shuffle, and entries meet them in a join, so that a
     shingle of very many sets is dealt over many tasks.
     """
-    heads = write_table(index.groupBy("shingle").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
-                        .where("head < last").select("shingle", "head"), "heads")
+    heads = write_table(index.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "left")).alias("head"),
+                                                     F.max("set_id").alias("last"))
+                        .where("head.set_id < last").select("shingle", "head"), "heads")
     # Stored first: a step that needs whole lists in one place would keep Spark from splitting them.
     entries = write_table(index.join(heads, "shingle"), "shared")
     return write_table(entries.distinct(), "lists")
 
 
+def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists whose sets are not yet all in one component, with each entry's ``component``."""
+    entries = write_table(lists.join(groups, F.col("set_id") == F.col("node"), "left")
+                          .select(*lists.columns, F.coalesce("component", "set_id").alias("component")), "entries")
+    mixed = write_table(entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                        .where("low < high").select("shingle"), "mixed")
+    return write_table(entries.join(mixed, "shingle", "left_semi"), "open")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, holders: DataFrame, words: int) -> DataFrame:
     """The pairs of sets that are similar enough.
 
@@ -208,19 +218,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     lists = _shared_lists(write_table(texts.mapInPandas(
         _index(words, frequent), "shingle long, set_id long, n int, left int"), "index"))
-    first, others = lists.where("set_id = head").alias("x"), lists.where("set_id <> head")
-    pairs = others.alias("y").join(first, F.col("x.shingle") == F.col("y.shingle")).where(_may_link("x", "y"))
+    # Each set first meets one head only, the smallest that it may link to.
+    nearest = (lists.alias("y").where("set_id <> head.set_id").where(_may_link("head", "y"))
+               .groupBy(F.col("set_id").alias("b")).agg(F.min("head.set_id").alias("a")).select("a", "b"))
+    links = _verified(nearest, texts, holders, words)
+    groups = write_table(connected_components(links), "groups")
+
+    # Then the heads of its lists that are still in other components.
+    open_ = _open_lists(lists, groups)
+    heads = open_.where("set_id = head.set_id").select("shingle", F.col("component").alias("head_component"))
     # Stored before repeated pairs are removed, for the same reason as the lists.
-    pairs = write_table(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), "head_pairs")
-    links = _verified(pairs, texts, holders, words)
+    pairs = write_table(open_.alias("y").join(heads, "shingle").where("component <> head_component")
+                        .where(_may_link("head", "y")).select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b")),
+                        "head_pairs")
+    links = links.union(_verified(pairs, texts, holders, words))
     groups = write_table(connected_components(links), "groups")
 
-    entries = (others.join(groups, F.col("set_id") == F.col("node"), "left")
-               .select("shingle", "set_id", F.coalesce("component", "set_id").alias("component"), "n", "left"))
-    entries = write_table(entries, "entries")
-    mixed = write_table(entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low < high").select("shingle"), "mixed")
-    open_ = write_table(entries.join(mixed, "shingle", "left_semi"), "open")
+    # Last, the other sets of lists that still span components.
+    open_ = _open_lists(open_.drop("component"), groups).where("set_id <> head.set_id")
     x, y = open_.alias("x"), open_.alias("y")
     more = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
                   & _may_link("x", "y"))
