@@ -60,6 +60,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
             .drop("original"))
 
 
+def utc_date(at: Column) -> Column:
+    """A moment as an archive states it, in UTC whatever the session's time zone."""
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(at))
+    return F.concat(F.translate(utc.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def warc_record(captured_at: Column) -> Column:
     """The text of one record, without the line breaks that end it."""
     revisit = F.col("refers_to").isNotNull()
@@ -71,7 +77,7 @@ def warc_record(captured_at: Column) -> Column:
         F.lit(f"WARC/1.1{BREAK}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit(f"{BREAK}WARC-Record-ID: <{PAGE_URN}"), page,
         F.lit(f">{BREAK}WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", ""),
-        F.lit(f"{BREAK}WARC-Date: "), F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit(f"{BREAK}WARC-Date: "), utc_date(captured_at),
         F.lit(f"{BREAK}WARC-Payload-Digest: sha1:"), F.col("payload_digest"),
         F.when(revisit, F.concat(F.lit(f"{BREAK}WARC-Refers-To: <{PAGE_URN}"), F.col("refers_to").cast("string"),
                                  F.lit(f">{BREAK}WARC-Profile: {PROFILE}"))).otherwise(""),

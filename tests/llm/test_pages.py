@@ -2,7 +2,9 @@ import base64
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from dropwise.llm import warc
 from dropwise.llm.url_filter import automaton, count_terms, judge_urls
 from dropwise.llm.warc import parse_archive, read_archives, write_archives
 
@@ -68,3 +70,11 @@ def test_archives_of_no_pages_and_null_ids(spark, tmp_path):
 def test_broken_archive_is_noticed():
     with pytest.raises(ValueError):
         list(parse_archive(b"HTTP/1.1 200 OK\r\n\r\n"))
+
+
+def test_archive_dates_are_in_utc(spark):
+    # The clocks of the session's time zone skip 02:30 on the first day; the second is 01:30 for the second time.
+    days = spark.sql("select explode(array(timestamp'2024-03-10 02:30:00Z', timestamp'2024-11-03 06:30:00Z', "
+                     "timestamp'1969-12-31 23:59:58Z')) as at")
+    assert [r[0] for r in days.select(warc.utc_date(F.col("at"))).collect()] == [
+        "2024-03-10T02:30:00Z", "2024-11-03T06:30:00Z", "1969-12-31T23:59:58Z"]
