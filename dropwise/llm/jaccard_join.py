@@ -11,7 +11,7 @@ and set size bound the overlap that it can still reach, which rules out most pai
 of a list.
 
 Links found for one set spare its near copies the same comparisons.  Each set is
-first compared with one other only, the smallest that it may link to, which joins
+first compared with one other only, the head of most of its lists, which joins
 groups of thousands of near copies.  A list whose sets are all in one component by
 then has nothing left to ask.  In the others, sets are compared with the list's
 smallest one, and last with each other, always across components only.
@@ -146,14 +146,13 @@ def _may_link(x: str, y: str) -> Column:
 
 
 def _shared_lists(index: DataFrame) -> DataFrame:
-    """Entries of the shingles that several sets have, with the entry of the list's ``head``, its smallest set.
+    """Entries of the shingles that several sets have, with the list's ``head``, its smallest set.
 
     Heads are found before the shuffle, and entries meet them in a join, so that a
     shingle of very many sets is dealt over many tasks.
     """
-    heads = write_table(index.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "left")).alias("head"),
-                                                     F.max("set_id").alias("last"))
-                        .where("head.set_id < last").select("shingle", "head"), "heads")
+    heads = write_table(index.groupBy("shingle").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
+                        .where("head < last").select("shingle", "head"), "heads")
     # Stored first: a step that needs whole lists in one place would keep Spark from splitting them.
     entries = write_table(index.join(heads, "shingle"), "shared")
     return write_table(entries.distinct(), "lists")
@@ -218,24 +217,25 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     lists = _shared_lists(write_table(texts.mapInPandas(
         _index(words, frequent), "shingle long, set_id long, n int, left int"), "index"))
-    # Each set first meets one head only, the smallest that it may link to.
-    nearest = (lists.alias("y").where("set_id <> head.set_id").where(_may_link("head", "y"))
-               .groupBy(F.col("set_id").alias("b")).agg(F.min("head.set_id").alias("a")).select("a", "b"))
+    # Each set first meets one head only, that of most of its lists.
+    shared = lists.where("set_id <> head").groupBy("set_id", "head").agg(F.count(F.lit(1)).alias("lists"))
+    nearest = (shared.groupBy(F.col("set_id").alias("b")).agg(F.min(F.struct(-F.col("lists"), "head")).alias("best"))
+               .select(F.col("best.head").alias("a"), "b"))
     links = _verified(nearest, texts, holders, words)
     groups = write_table(connected_components(links), "groups")
 
     # Then the heads of its lists that are still in other components.
     open_ = _open_lists(lists, groups)
-    heads = open_.where("set_id = head.set_id").select("shingle", F.col("component").alias("head_component"))
+    x, y = open_.where("set_id = head").alias("x"), open_.where("set_id <> head").alias("y")
     # Stored before repeated pairs are removed, for the same reason as the lists.
-    pairs = write_table(open_.alias("y").join(heads, "shingle").where("component <> head_component")
-                        .where(_may_link("head", "y")).select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b")),
-                        "head_pairs")
+    pairs = write_table(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & _may_link("x", "y")
+                               & (F.col("x.component") != F.col("y.component")))
+                        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), "head_pairs")
     links = links.union(_verified(pairs, texts, holders, words))
     groups = write_table(connected_components(links), "groups")
 
     # Last, the other sets of lists that still span components.
-    open_ = _open_lists(open_.drop("component"), groups).where("set_id <> head.set_id")
+    open_ = _open_lists(open_.drop("component"), groups).where("set_id <> head")
     x, y = open_.alias("x"), open_.alias("y")
     more = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
                   & _may_link("x", "y"))
