@@ -1,13 +1,13 @@
 """Decide which web addresses to keep, by site rules and a weighted vocabulary.
 
 Site rules come first: a rule names a host (with all its subdomains) and a path
-prefix, and the longest fitting rule decides.  Other addresses are searched for
-the terms of a vocabulary with an Aho-Corasick automaton.  A term counts only
+prefix, and the longest fitting rule decides.  Other addresses are searched as a
+whole, with what follows ``?`` or ``#``, for the terms of a vocabulary with an Aho-Corasick automaton.  A term counts only
 where no letter or digit touches it.  One strict term, or ``SOFT_LIMIT``
 different soft terms, blocks the address.
 
-A null address, or one without ``://``, has an empty host and path, fits no rule
-and holds no term, so it is allowed.
+A null address, or one without ``://``, has an empty host and path and fits no rule.
+Terms are still looked for in the latter; a null one holds none and is allowed.
 """
 
 from __future__ import annotations
@@ -81,9 +81,10 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], id_col: str
     """One row per page: id, host, path, deciding rule, verdict and the terms found."""
     host, path = host_and_path(F.col(url_col))
     counted = F.pandas_udf(_count_terms, "strict int, soft int")
-    judged = (pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
+    judged = (pages.select(F.col(id_col), host.alias("host"), path.alias("path"),
+                           F.lower(F.coalesce(url_col, F.lit(""))).alias("address"))
               .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), allow + block))
-              .withColumn("terms", counted(F.lower(F.concat("host", "path")))))
+              .withColumn("terms", counted("address")))
     by_terms = (F.col("terms.strict") > 0) | (F.col("terms.soft") >= SOFT_LIMIT)
     blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(block)).otherwise(by_terms)
     return judged.select(id_col, "host", "path", "rule",

@@ -27,7 +27,8 @@ def test_verdicts(spark):
         "http://myexample.org/es/1": ("myexample.org", "/es/1", "org/", "allow"),
         "http://example.org/en/12?q=/": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://free-bets.net/a#b": ("free-bets.net", "/a", None, "block"),
-        "http://free.net?bets://x": ("free.net", "", None, "allow"),
+        "http://free.net?bets://x": ("free.net", "", None, "block"),
+        "http://a.net/search?q=Casino": ("a.net", "/search", None, "block"), "casino.net/a": ("", "", None, "block"),
         "no address": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
         "x\ny://Host\n/p": ("host\n", "/p", None, "allow"),
     }
