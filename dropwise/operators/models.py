@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropwise.session import write_table
+
 CHURN_FEATURES = ("bookings", "orders", "spend", "logins", "active_quarters", "prior_spend",
                   "days_since_last_booking", "tenure_days", "lottery_share")
 
@@ -86,8 +88,10 @@ def churn_risk_model(features: DataFrame, train_from: str = "2018-Q1", train_to:
         return int(y) * 4 + int(q) - 1
 
     lo, hi, target = qi_of(train_from), qi_of(train_to), qi_of(score)
-    data = features.withColumn(
-        "label", F.when(F.col("next_qi") == F.col("qi") + 1, 0.0).otherwise(1.0))
+    # Stored, as scaling, each step of the solver and scoring read the features.
+    data = write_table(features.where((F.col("qi") >= lo) & (F.col("qi") <= max(hi, target))).select(
+        "customer_id", "qi", *CHURN_FEATURES,
+        F.when(F.col("next_qi") == F.col("qi") + 1, 0.0).otherwise(1.0).alias("label")), "features")
     train = data.where((F.col("qi") >= lo) & (F.col("qi") <= hi))
     assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
@@ -111,6 +115,8 @@ def customer_segments(checkout_with_type: DataFrame, k: int = 4, seed: int = 42,
                 .withColumn("_spend", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))))
                 .withColumn("_freq", F.log1p(F.col("frequency").cast("double")))
                 .withColumn("_rec", F.col("recency_days").cast("double")))
+    # Stored, as scaling, each step of the clustering and the assignment read the customers.
+    prepared = write_table(prepared, "customers")
     assembler = VectorAssembler(inputCols=["_spend", "_freq", "_rec", "lottery_share"], outputCol="raw",
                                 handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)

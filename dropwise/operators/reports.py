@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dropwise.functions.timefmt import (day_text, monday_week, month_label, month_name, month_text, quarter_label,
                                         year_text)
 from dropwise.operators.keys import previous_in_order
+from dropwise.session import write_table
 
 BILLING_DIMENSIONS = ("type", "name", "website", "booking_month")
 ACTIVITY_DIMENSIONS = ("login_month", "login_day", "login_week", "website")
@@ -127,8 +128,10 @@ def zero_filled_grid(long_df: DataFrame, member: str, period: str, value: str,
     """Every (member, period) of the report grid with the value or 0.
 
     Each member row is expanded with the short period list, then the values
-    are joined back; no cross join is planned.
+    are joined back; no cross join is planned.  The report is computed once for its
+    periods, members and values.
     """
+    long_df = write_table(long_df.select(member, period, value), "report")
     if periods is None:
         periods = period_labels(long_df, period, include_null_period)
     members = long_df.select(member).distinct()
