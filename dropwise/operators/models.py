@@ -40,23 +40,28 @@ def _label_of(qi):
     return F.concat((F.floor(qi / 4)).cast("int").cast("string"), F.lit("-Q"), ((qi % 4) + 1).cast("string"))
 
 
-def customer_quarters(checkout: DataFrame, activity: DataFrame, registration: DataFrame,
-                      billing_types: DataFrame | None = None) -> DataFrame:
-    """One row per (customer, quarter) with purchases, with features."""
+def customer_quarters(checkout: DataFrame, activity: DataFrame, registration: DataFrame) -> DataFrame:
+    """One row per (customer, quarter) with purchases, with features.
+
+    ``checkout`` has the product type of each line, and ``activity`` the logins ``n`` per
+    customer and day.  Each is read once.
+    """
+    lottery = F.sum(F.when(F.col("type") == "lottery_game", F.col("total_price")).otherwise(0))
     buys = (checkout.where(F.col("booking_datetime").isNotNull())
             .withColumn("qi", _quarter_index("booking_datetime"))
             .groupBy("customer_id", "qi")
             .agg(F.count("*").alias("bookings"), F.count_distinct("order_id").alias("orders"),
                  F.coalesce(F.sum("total_price"), F.lit(0)).cast("double").alias("spend"),
+                 F.coalesce(F.try_divide(lottery, F.sum("total_price")).cast("double"), F.lit(0.0)).alias("lottery_share"),
                  F.max("booking_datetime").alias("last_booking")))
-    logins = (activity.where(F.col("login_datetime").isNotNull())
-              .groupBy("customer_id", _quarter_index("login_datetime").alias("qi"))
-              .agg(F.count("*").alias("logins")))
+    logins = (activity.where(F.col("login_date").isNotNull())
+              .groupBy("customer_id", _quarter_index("login_date").alias("qi"))
+              .agg(F.sum("n").alias("logins")))
     regs = (registration.where(F.col("dateofregistration").isNotNull())
             .groupBy(F.col("customer_id")).agg(F.min("dateofregistration").alias("registered")))
     w = Window.partitionBy("customer_id").orderBy("qi")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    rows = (buys.join(logins, ["customer_id", "qi"], "left").join(regs, "customer_id", "left")
+    return (buys.join(logins, ["customer_id", "qi"], "left").join(regs, "customer_id", "left")
             .withColumn("logins", F.coalesce("logins", F.lit(0)))
             .withColumn("active_quarters", F.count("*").over(w.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("prior_spend", F.coalesce(F.sum("spend").over(before), F.lit(0.0)))
@@ -65,18 +70,6 @@ def customer_quarters(checkout: DataFrame, activity: DataFrame, registration: Da
             .withColumn("days_since_last_booking", F.datediff("q_end", F.to_date("last_booking")).cast("double"))
             .withColumn("tenure_days", F.greatest(F.coalesce(F.datediff("q_end", F.to_date("registered")), F.lit(0)),
                                                   F.lit(0)).cast("double")))
-    if billing_types is not None:
-        rows = rows.join(billing_types, ["customer_id", "qi"], "left")
-    return rows.withColumn("lottery_share", F.coalesce(F.col("lottery_share"), F.lit(0.0))) \
-        if "lottery_share" in rows.columns else rows.withColumn("lottery_share", F.lit(0.0))
-
-
-def lottery_share(checkout_with_type: DataFrame) -> DataFrame:
-    """Share of a customer's quarterly spend on lottery games."""
-    return (checkout_with_type.where(F.col("booking_datetime").isNotNull())
-            .groupBy("customer_id", _quarter_index("booking_datetime").alias("qi"))
-            .agg(F.try_divide(F.sum(F.when(F.col("type") == "lottery_game", F.col("total_price")).otherwise(0)),
-                              F.sum("total_price")).cast("double").alias("lottery_share")))
 
 
 def churn_risk_model(features: DataFrame, train_from: str = "2018-Q1", train_to: str = "2019-Q2",

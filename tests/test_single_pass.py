@@ -32,6 +32,19 @@ def test_churn_features_are_computed_once(spark, counted):
     assert seen.value == len(rows)
 
 
+def test_features_read_purchases_and_logins_once(spark, counted):
+    wrap, seen = counted
+    may = dt.datetime(2019, 5, 1)
+    lines = spark.createDataFrame([("c", "o1", may, 30.0, "lottery_game"), ("c", "o1", may, 10.0, "instant_game")],
+                                  "customer_id string, order_id string, booking_datetime timestamp_ntz, "
+                                  "total_price double, type string")
+    days = spark.createDataFrame([("c", may.date(), 3), ("c", None, 5)], "customer_id string, login_date date, n long")
+    registered = spark.createDataFrame([("c", may)], "customer_id string, dateofregistration timestamp_ntz")
+    got = models.customer_quarters(wrap(lines), wrap(days), registered).collect()
+    assert [(r["bookings"], r["orders"], r["spend"], r["lottery_share"], r["logins"]) for r in got] == [(2, 1, 40.0, 0.75, 3)]
+    assert seen.value == 4
+
+
 def test_segments_compute_customers_once(spark, counted):
     wrap, seen = counted
     rows = [(f"c{i}", f"o{i}", dt.datetime(2019, 1 + i % 12, 1), float(i), "lottery_game") for i in range(60)]
