@@ -67,3 +67,8 @@ def test_tasks_of_a_check_do_not_grow_with_the_feed():
     assert check_partitions(100_000, 200) == 4
     for n_rows in (10**6, 10**8, 10**9):
         assert n_rows / check_partitions(n_rows, 200) <= TASK_ROWS
+
+
+def test_a_task_of_a_larger_feed_sorts_hardly_more_rows():
+    small, large = (n_rows / check_partitions(n_rows, 24) for n_rows in (1_000_000, 100_000_000))
+    assert large < 1.5 * small
